@@ -10,9 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from temporada.functions.season import Season
-from temporada.plans import categories, funnel, schools
+from temporada.functions.season import Season, season_setting as read_season_setting
+from temporada.operators.evidence import active_categories as active_category_names
+from temporada.plans import categories, funnel, leads, lookups, schools, summaries, validation
+from temporada.plans.refresh import dashboard_refresh as refresh_reports
+from temporada.sources.load import load_crm_tables
 from temporada.sources.tables import CrmTables
+from temporada.streaming.lead_stage_counts import run_lead_stage_counts, stream_folder
+
+# Database names used by the jobs that write catalog tables.
+CRM_DATABASE = "crm"
+DASHBOARD_DATABASE = "crm_dashboard"
 
 
 def _load(spark: SparkSession, folder: str) -> tuple[CrmTables, Season]:
@@ -168,3 +176,228 @@ def category_adoption_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Per window lead and active category, whether the lead adopted it."""
     t, s = _load(spark, folder)
     return categories.category_adoption_flag(t, s)
+
+
+# --- leads and evidence ----------------------------------------------------
+
+
+def season_setting(spark: SparkSession, folder: str) -> DataFrame:
+    """Current and previous season from the settings table."""
+    t = CrmTables.from_folder(spark, folder)
+    return read_season_setting(t.company)
+
+
+def season_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """All leads of the current season."""
+    t, s = _load(spark, folder)
+    return leads.current_season_leads(t, s)
+
+
+def season_window(spark: SparkSession, folder: str) -> DataFrame:
+    """All leads of the current and previous season."""
+    t, s = _load(spark, folder)
+    return leads.window_season_leads(t, s)
+
+
+def stage_in_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads of any season in one of the tracked stages."""
+    t = CrmTables.from_folder(spark, folder)
+    return leads.tracked_stage_leads(t)
+
+
+def school_season_lead_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads per school and season of the window."""
+    t, s = _load(spark, folder)
+    return leads.school_season_lead_counts(t, s)
+
+
+def own_adoption_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window lead, whether it has own adoption evidence."""
+    t, s = _load(spark, folder)
+    return leads.own_adoption_flag(t, s)
+
+
+def any_evidence_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window lead, whether it carries any information."""
+    t, s = _load(spark, folder)
+    return leads.any_evidence_flag(t, s)
+
+
+def flag_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school and season (all seasons), lead count and adoption flags."""
+    t = CrmTables.from_folder(spark, folder)
+    return leads.flag_rollup(t)
+
+
+def seller_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller account, schools and their leads in S and S-1."""
+    t, s = _load(spark, folder)
+    return leads.seller_portfolio(t, s)
+
+
+def active_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Category names adopted on some lead of the current season."""
+    t, s = _load(spark, folder)
+    return active_category_names(t, s)
+
+
+# --- lookups ---------------------------------------------------------------
+
+
+def category_filter_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories named Matemática, Inglés or Ciencias Naturales."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.categories_in(t, ["Matemática", "Inglés", "Ciencias Naturales"])
+
+
+def category_filter_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories whose name matches 'Mat%'."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.categories_like(t, "Mat%")
+
+
+def category_filter_stack(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories passing an IN list and a LIKE pattern; an '=' filter is ignored."""
+    t = CrmTables.from_folder(spark, folder)
+    flt = [
+        {"op": "IN", "val": ["Matemática", "Matemática 100%", "Lenguaje", "Lenguaje_Comunicación"]},
+        {"op": "LIKE", "val": "Lenguaje_%"},
+        {"op": "=", "val": "Historia"},
+    ]
+    return lookups.categories_passing(t, flt)
+
+
+def category_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Own adoption rows in the categories named Matemática or Historia."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.category_semi_join(t, [{"op": "IN", "val": ["Matemática", "Historia"]}])
+
+
+def seller_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable seller name of every account."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.seller_names(t)
+
+
+def login_blank_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, whether the login is missing, empty or usable."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.login_blank_check(t)
+
+
+def schools_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """All schools ordered by name, NULL names last."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.schools_by_name(t)
+
+
+def user_partner_right_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account with its schools; accounts without schools once."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.users_with_schools(t)
+
+
+def adoption_category_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every own adoption row with its product's category."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.adoption_category_lookup(t)
+
+
+def partner_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's region, two links above its place."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.partner_region_lookup(t)
+
+
+def geo_root_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Topmost ancestor and depth of every place."""
+    t = CrmTables.from_folder(spark, folder)
+    return lookups.geo_root_region(t)
+
+
+# --- summaries -------------------------------------------------------------
+
+
+def transition_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools per status change of the seller transition report."""
+    t, s = _load(spark, folder)
+    return summaries.transition_label_counts(t, s)
+
+
+def seller_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools per seller and status change."""
+    t, s = _load(spark, folder)
+    return summaries.seller_transition_counts(t, s)
+
+
+def seller_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools per seller by current status."""
+    t, s = _load(spark, folder)
+    return summaries.seller_status_summary(t, s)
+
+
+def region_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools per region by current status."""
+    t, s = _load(spark, folder)
+    return summaries.region_status_summary(t, s)
+
+
+def category_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools per active category and status change."""
+    t, s = _load(spark, folder)
+    return summaries.category_transition_counts(t, s)
+
+
+def competitor_presence_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and season, schools with leads, competitor info and own adoption."""
+    t, s = _load(spark, folder)
+    return summaries.competitor_presence_by_region(t, s)
+
+
+def adoption_transition_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every season beside its predecessor, per school."""
+    t = CrmTables.from_folder(spark, folder)
+    return summaries.adoption_transition_history(t)
+
+
+def category_adoption_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools, leads and adoption rows per category name and season."""
+    t = CrmTables.from_folder(spark, folder)
+    return summaries.category_adoption_counts(t)
+
+
+def product_adoption_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Adoption rows, leads, schools and quantity per product and season."""
+    t = CrmTables.from_folder(spark, folder)
+    return summaries.product_adoption_counts(t)
+
+
+def reference_integrity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with missing values or dangling references, per check."""
+    t = CrmTables.from_folder(spark, folder)
+    return validation.reference_integrity_counts(t)
+
+
+# --- jobs that write -------------------------------------------------------
+
+
+def crm_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw export into typed tables of the ``crm`` database."""
+    return load_crm_tables(spark, folder, CRM_DATABASE)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four dashboard reports into the ``crm_dashboard`` database."""
+    return refresh_reports(spark, CrmTables.from_folder(spark, folder), DASHBOARD_DATABASE)
+
+
+def lead_stage_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the export's leads file into running counts per season and stage.
+
+    State and output live under the session's checkpoint folder, keyed by
+    the source, so a rerun resumes instead of counting again.
+    """
+    base = stream_folder(spark, "lead_stage_counts", folder.rstrip("/") + "/leads.parquet")
+    return run_lead_stage_counts(
+        spark, folder, f"{base}/output", f"{base}/checkpoint", file_glob="leads.parquet"
+    )

@@ -122,9 +122,11 @@ def school_window_flags(
 ) -> DataFrame:
     """One row per ``partner_id`` with a lead in S or S-1 (partner existence not checked).
 
-    Columns: partner_id, in_cur, adopt_cur, info_cur, in_prev, adopt_prev,
-    info_prev (booleans): the school has a lead in the season, some lead of
-    the season has own evidence, some has own or competitor evidence.
+    Columns: partner_id, then for ``cur`` (S) and ``prev`` (S-1) the booleans
+    ``in_*`` (the school has a lead in the season), ``adopt_*`` (some lead of
+    the season has own evidence), ``info_*`` (some has own or competitor
+    evidence) and ``comp_*`` (some has competitor evidence), plus the lead
+    counts ``leads_*``.
     """
     leads = lead_evidence(t, window_leads(t, season), filters).where(
         F.col("partner_id").isNotNull()
@@ -137,6 +139,8 @@ def school_window_flags(
             F.bool_or(in_season).alias(f"in_{suffix}"),
             F.bool_or(in_season & F.col("has_own")).alias(f"adopt_{suffix}"),
             F.bool_or(in_season & info).alias(f"info_{suffix}"),
+            F.bool_or(in_season & F.col("has_comp")).alias(f"comp_{suffix}"),
+            F.count(F.when(in_season, 1)).alias(f"leads_{suffix}"),
         ]
     return leads.groupBy("partner_id").agg(*aggs)
 

@@ -83,7 +83,7 @@ def category_season_snapshot(
 ) -> DataFrame:
     """Both adoption flags per school, season of the window and active category."""
     rows = _school_categories(t, season, filters)
-    sides = F.filter(
+    sides = F.array_compact(
         F.array(
             F.when(
                 F.col("in_cur"),
@@ -101,8 +101,7 @@ def category_season_snapshot(
                     F.col("comp_prev").alias("_comp"),
                 ),
             ),
-        ),
-        lambda s: s.isNotNull(),
+        )
     )
     return rows.select("name", "region", "category", "partner_id", F.inline(sides)).select(
         "name",
@@ -125,11 +124,10 @@ def _matched(t: CrmTables, season: Season, filters: Sequence[Filter] | None) ->
     rows = _school_categories(t, season, filters)
     slots = F.when(
         F.col("category").isNull(),
-        F.filter(
+        F.array_compact(
             F.array(
                 F.when(F.col("in_cur"), F.lit(_CUR)), F.when(F.col("in_prev"), F.lit(_PREV))
-            ),
-            lambda s: s.isNotNull(),
+            )
         ),
     ).otherwise(F.array(F.lit(_BOTH)))
     rows = rows.select("*", F.explode(slots).alias("_slot"))

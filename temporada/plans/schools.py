@@ -30,7 +30,7 @@ def _existing(t: CrmTables, flags: DataFrame) -> DataFrame:
 
 def _per_season(flags: DataFrame, season: Season) -> DataFrame:
     """One row per school and season in which it has a lead."""
-    seasons = F.filter(
+    seasons = F.array_compact(
         F.array(
             F.when(
                 F.col("in_cur"),
@@ -48,8 +48,7 @@ def _per_season(flags: DataFrame, season: Season) -> DataFrame:
                     F.col("info_prev").alias("_info"),
                 ),
             ),
-        ),
-        lambda s: s.isNotNull(),
+        )
     )
     others = [c for c in flags.columns if not c.endswith(("_cur", "_prev"))]
     return flags.select(*others, F.inline(seasons)).select(

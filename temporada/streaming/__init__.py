@@ -1,0 +1,5 @@
+"""Structured Streaming jobs."""
+
+from temporada.streaming.lead_stage_counts import lead_stage_counts, run_lead_stage_counts
+
+__all__ = ["lead_stage_counts", "run_lead_stage_counts"]
