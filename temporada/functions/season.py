@@ -33,23 +33,29 @@ def rounded_season(col: Column) -> Column:
 
 @dataclass(frozen=True)
 class Season:
-    """The current season ``S`` as a column; ``prev`` is ``S - 1``."""
+    """The current season ``S`` and the previous season ``S - 1`` as columns."""
 
     current: Column
-
-    @property
-    def prev(self) -> Column:
-        return self.current - F.lit(1)
+    prev: Column
 
     @classmethod
     def of(cls, value: int | None) -> Season:
         """A fixed season (``None`` gives empty reports)."""
-        return cls(F.lit(value).cast("int"))
+        prev = None if value is None else value - 1
+        return cls(F.lit(value).cast("int"), F.lit(prev).cast("int"))
 
     @classmethod
     def from_company(cls, company: DataFrame) -> Season:
-        """The season read lazily from ``company`` through a scalar subquery."""
-        return cls(company.select(rounded_season(F.col(SEASON_COLUMN))).scalar())
+        """The season read lazily from ``company`` through scalar subqueries.
+
+        Each bound is its own subquery, so that both reach Parquet scans as
+        pushed comparisons (arithmetic on a subquery would not).
+        """
+        season = rounded_season(F.col(SEASON_COLUMN))
+        return cls(
+            company.select(season).scalar(),
+            company.select((season - F.lit(1)).cast("int")).scalar(),
+        )
 
 
 def read_season(company: DataFrame) -> int | None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temporada.functions.filters import Filter
-from temporada.functions.season import Season, read_season
+from temporada.functions.season import Season
 from temporada.plans.categories import category_status_transitions
 from temporada.plans.funnel import region_stage_funnel
 from temporada.plans.schools import partner_season_roster, seller_status_transitions
@@ -50,7 +50,7 @@ def dashboard_refresh(
     filters: Sequence[Filter] | None = None,
 ) -> DataFrame:
     """Write the four reports into ``database`` and return (report, row_count)."""
-    season = Season.of(read_season(t.company))
+    season = t.season()
     reports = build_reports(t, season, filters)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from temporada.functions.season import AmbiguousSeason, Season
 from temporada.sources.schemas import REFERENCE_TABLES, SCHEMAS, TABLE_NAMES
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -76,6 +77,7 @@ class CrmTables:
         self._typed: dict[str, DataFrame] = {}
         self.broadcast_rows = broadcast_rows
         self._ref_rows: dict[str, int] = {}
+        self._seasons: list | None = None
 
     def table(self, name: str) -> DataFrame:
         """The typed table ``name``, read and checked on first use."""
@@ -124,22 +126,51 @@ class CrmTables:
             return self.table(name)
         raise AttributeError(name)
 
-    def reference_rows(self, *names: str) -> dict[str, int]:
-        """Row counts of the named reference tables, memoised.
+    def _facts(self) -> None:
+        """Count the reference tables and read the settings rows, in one small job.
 
-        The first call counts every reference table together in one small
-        job (a Parquet count reads only file footers).
+        A Parquet count reads only file footers; at most two settings rows
+        are read (two already make the season ambiguous).
         """
-        todo = [n for n in REFERENCE_TABLES if n not in self._ref_rows] if names else []
-        if todo:
-            parts = [
-                self.table(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-                for n in todo
-            ]
-            for row in reduce(DataFrame.unionAll, parts).collect():
+        season = F.round(F.col("crm_user_authorized_season")).cast("bigint")
+        parts = [
+            self.table("company").select(F.lit("_season").alias("t"), season.alias("n")).limit(2)
+        ]
+        parts += [
+            self.table(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+            for n in REFERENCE_TABLES
+        ]
+        seasons = []
+        for row in reduce(DataFrame.unionAll, parts).collect():
+            if row["t"] == "_season":
+                seasons.append(row["n"])
+            else:
                 self._ref_rows[row["t"]] = int(row["n"])
+        self._seasons = seasons
+
+    def reference_rows(self, *names: str) -> dict[str, int]:
+        """Row counts of the named reference tables (computed once per bundle)."""
+        if not self._ref_rows:
+            self._facts()
         return {n: self._ref_rows[n] for n in names}
 
+    def season_value(self) -> int | None:
+        """The current season from ``company``: ``None`` without a usable row.
+
+        Raises ``AmbiguousSeason`` when the table holds two or more rows.
+        """
+        if self._seasons is None:
+            self._facts()
+        if len(self._seasons) > 1:
+            raise AmbiguousSeason("company holds more than one settings row")
+        if not self._seasons or self._seasons[0] is None:
+            return None
+        return int(self._seasons[0])
+
+    def season(self) -> Season:
+        """The current season as literal columns, read with the reference counts."""
+        return Season.of(self.season_value())
+
     def is_small(self, *names: str) -> bool:
         """True when every named reference table holds at most ``broadcast_rows`` rows."""
         unknown = [n for n in names if n not in REFERENCE_TABLES]
