@@ -52,11 +52,29 @@ def adoption_status(tiene_info: Column, tiene_adoption: Column) -> Column:
     )
 
 
+def _pair_key(prev: Column, current: Column) -> Column:
+    def part(c: Column) -> Column:
+        return F.coalesce(c.cast("int").cast("string"), F.lit("-"))
+
+    return F.concat_ws(":", part(prev), part(current))
+
+
+def _label_map(labels: dict[tuple[int | None, int | None], str]) -> Column:
+    def key(p: int | None, c: int | None) -> str:
+        return f"{'-' if p is None else p}:{'-' if c is None else c}"
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    entries = ", ".join(f"{quoted(key(p, c))}, {quoted(t)}" for (p, c), t in labels.items())
+    return F.expr(f"map({entries})")
+
+
 def transition_label(prev: Column, current: Column, variant: str = "seller") -> Column:
-    """Label of the change ``prev`` -> ``current``; either side may be NULL."""
-    labels = VARIANTS[variant]
-    expr = None
-    for (p, c), text in labels.items():
-        cond = prev.eqNullSafe(F.lit(p).cast("int")) & current.eqNullSafe(F.lit(c).cast("int"))
-        expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
-    return expr.otherwise(F.lit(OTHER_CASES))
+    """Label of the change ``prev`` -> ``current``; either side may be NULL.
+
+    One lookup in a literal map keyed by the pair (NULL written as ``-``);
+    pairs outside the table get ``OTHER_CASES``.
+    """
+    found = F.try_element_at(_label_map(VARIANTS[variant]), _pair_key(prev, current))
+    return F.coalesce(found, F.lit(OTHER_CASES))
