@@ -19,6 +19,7 @@ from temporada.functions.season import Season
 from temporada.plans.categories import category_status_transitions
 from temporada.plans.funnel import region_stage_funnel
 from temporada.plans.schools import partner_season_roster, seller_status_transitions
+from temporada.sources.catalog import replace_table
 from temporada.sources.tables import CrmTables
 
 REPORTS: tuple[str, ...] = (
@@ -52,11 +53,9 @@ def dashboard_refresh(
     """Write the four reports into ``database`` and return (report, row_count)."""
     season = t.season()
     reports = build_reports(t, season, filters)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []
     for name in REPORTS:
-        table = f"`{database}`.`{name}`"
-        reports[name].write.mode("overwrite").format("parquet").saveAsTable(table)
+        table = replace_table(reports[name], database, name)
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report"), "row_count"

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from temporada.sources.catalog import replace_table
 from temporada.sources.schemas import TABLE_NAMES
 from temporada.sources.tables import read_table
 
@@ -29,15 +30,9 @@ def load_crm_tables(
     read and checked before anything is written.
     """
     frames = {n: read_table(spark, f"{folder.rstrip('/')}/{n}{suffix}", n) for n in TABLE_NAMES}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []
     for name, df in frames.items():
-        writer = df.write.mode("overwrite").format("parquet")
-        parts = PARTITION_COLUMNS.get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        table = f"`{database}`.`{name}`"
-        writer.saveAsTable(table)
+        table = replace_table(df, database, name, PARTITION_COLUMNS.get(name, ()))
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
