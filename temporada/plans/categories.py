@@ -187,10 +187,13 @@ def category_status_transitions(
         transition_label(F.col("status_prev"), F.col("status_current"), "category").alias(
             "status_change"
         ),
+        F.xxhash64("partner_id", "category", "_slot").alias("_tie"),
     )
     if ordered:
-        out = out.orderBy(F.asc_nulls_last("name"), F.asc_nulls_last("category"))
-    return out
+        # Ties (equal names, and the NULL identity of every lapsed row) are
+        # spread over the range partitions by a hash of school and category.
+        out = out.orderBy(F.asc_nulls_last("name"), F.asc_nulls_last("category"), "_tie")
+    return out.drop("_tie")
 
 
 def category_adoption_flag(

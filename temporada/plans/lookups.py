@@ -50,9 +50,11 @@ def login_blank_check(t: CrmTables) -> DataFrame:
 
 def schools_by_name(t: CrmTables) -> DataFrame:
     """All schools by display name (binary code-point order), NULL names last."""
+    # Schools sharing a name (or having none) are spread over the range
+    # partitions by their id.
     return t.partners.select(
         F.col("id").alias("partner_id"), F.col("display_name").alias("name")
-    ).orderBy(F.asc_nulls_last("name"))
+    ).orderBy(F.asc_nulls_last("name"), "partner_id")
 
 
 def users_with_schools(t: CrmTables) -> DataFrame:

@@ -155,14 +155,19 @@ def seller_status_transitions(
             return F.col(col)
         return F.when(F.col("in_cur"), F.col(col)).alias(col)
 
-    out = flags.select(
+    columns = [
         identity("name").alias("name"),
         identity("region").alias("region"),
         identity("name_saler").alias("name_saler"),
         identity("partner_id").alias("partner_id"),
         identity("adm_dep").alias("adm_dep"),
         *_statuses(flags),
-    ).withColumn(
+    ]
+    out = flags.select(*columns, F.xxhash64("partner_id").alias("_tie")).withColumn(
         "status_change", transition_label(F.col("status_prev"), F.col("status_current"), "seller")
     )
-    return out.orderBy(F.asc_nulls_last("name")) if ordered else out
+    if ordered:
+        # Ties (equal names, and the NULL names of every lapsed school) are
+        # spread over the range partitions by a hash of the school id.
+        out = out.orderBy(F.asc_nulls_last("name"), "_tie")
+    return out.drop("_tie")

@@ -171,8 +171,11 @@ def adoption_transition_history(t: CrmTables) -> DataFrame:
     paired = contributions.groupBy("partner_id", "season").agg(
         F.max("_cur").alias("status_current"), F.max("_prev").alias("status_prev")
     )
-    seasons = per_season.select("season").distinct()
-    return paired.join(seasons, "season", "left_semi").select(
+    # The seasons that have a school-season, as one small array value (one
+    # entry per season in the data), so keeping them needs no join keyed by
+    # season, which would gather each season's rows into one task.
+    present = per_season.select(F.collect_set("season")).scalar()
+    return paired.where(F.array_contains(present, F.col("season"))).select(
         F.col("season").cast("int").alias("season"),
         "partner_id",
         "status_current",
