@@ -1,0 +1,36 @@
+"""Session settings the report plans rely on at scale.
+
+* Adaptive execution re-plans joins from runtime sizes, coalesces small
+  shuffle partitions, and splits a skewed join partition (for instance a
+  school holding a large share of all leads in the enrollment pairing)
+  over several tasks.
+* ``spark.sql.shuffle.partitions`` should be sized for the cluster; adaptive
+  coalescing then merges the partitions that turn out small.
+
+``apply_settings`` sets only what the session has not set itself.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.localShuffleReader.enabled": "true",
+}
+
+
+def builder_with_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """``builder`` with the recommended settings."""
+    for key, value in RECOMMENDED.items():
+        builder = builder.config(key, value)
+    return builder
+
+
+def apply_settings(spark: SparkSession) -> None:
+    """Set each recommended setting the session does not already carry."""
+    for key, value in RECOMMENDED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -74,3 +75,15 @@ def test_large_reference_table_is_not_broadcast(spark):
 
     plan = plan_text(schools.partner_season_snapshot(t, Season.of(golden.SEASON)))
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_school_rollup_aggregates_before_the_shuffle(spark, data_dir):
+    plan = plan_text(jobs.seller_status_transitions(spark, os.path.join(data_dir, "sf0.001")))
+    assert "partial_bool_or" in plan
+    plan = plan_text(jobs.region_stage_funnel(spark, os.path.join(data_dir, "sf0.001")))
+    assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_sorted_reports_spread_ties(spark, data_dir):
+    plan = plan_text(jobs.category_status_transitions(spark, os.path.join(data_dir, "sf0.001")))
+    assert re.search(r"rangepartitioning\(name#\d+ ASC NULLS LAST, category#\d+ ASC NULLS LAST, _tie", plan)
