@@ -79,7 +79,7 @@ def test_large_reference_table_is_not_broadcast(spark):
 
 def test_school_rollup_aggregates_before_the_shuffle(spark, data_dir):
     plan = plan_text(jobs.seller_status_transitions(spark, os.path.join(data_dir, "sf0.001")))
-    assert "partial_bool_or" in plan
+    assert "partial_max((season" in plan
     plan = plan_text(jobs.region_stage_funnel(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_sum" in plan and "partial_count" in plan
 
