@@ -93,10 +93,9 @@ def flag_leads(leads: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     A left join to distinct keys never multiplies lead rows.
     """
     marked = keys.select(F.col("lead_id").alias("_key"), F.lit(True).alias("_hit"))
-    return (
-        leads.join(marked, leads["id"] == marked["_key"], "left")
-        .withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False)))
-        .drop("_key", "_hit")
+    joined = leads.join(marked, leads["id"] == marked["_key"], "left")
+    return joined.select(
+        *[leads[c] for c in leads.columns], F.coalesce(F.col("_hit"), F.lit(False)).alias(flag)
     )
 
 

@@ -48,9 +48,8 @@ def _status(cats: str, comp: str) -> Column:
 
 
 def _with_active(df: DataFrame, active: Column) -> DataFrame:
-    return df.select("*", F.explode(active).alias("_active")).withColumn(
-        "category", F.col("_active.category")
-    ).drop("_active")
+    """One row per row of ``df`` and active category (column ``category``)."""
+    return df.select("*", F.inline(active))
 
 
 def _school_categories(

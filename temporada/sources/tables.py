@@ -84,7 +84,10 @@ class CrmTables:
         if name not in self._typed:
             source = self._sources[name]
             df = source() if callable(source) else source
-            self._typed[name] = typed(df, name)
+            declared = [(f.name, f.dataType) for f in SCHEMAS[name].fields]
+            if [(f.name, f.dataType) for f in df.schema.fields] != declared:
+                df = typed(df, name)
+            self._typed[name] = df
         return self._typed[name]
 
     @classmethod
