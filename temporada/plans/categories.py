@@ -27,7 +27,6 @@ from temporada.functions.season import Season
 from temporada.functions.status import adoption_status, transition_label
 from temporada.operators.evidence import (
     active_category_list,
-    flag_leads,
     own_lead_categories,
     school_window_categories,
     window_leads,
@@ -219,12 +218,3 @@ def category_adoption_flag(
         .alias("has_own"),
     )
 
-
-__all__ = [
-    "category_adoption_flag",
-    "category_grid",
-    "category_season_snapshot",
-    "category_status_transitions",
-    "compare_seasons_by_category",
-    "flag_leads",
-]

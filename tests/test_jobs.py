@@ -119,3 +119,19 @@ def test_every_registered_job_returns_a_dataframe_lazily(spark, data_dir):
     assert "seller_status_transitions" in lazy
     df = jobs.season_setting(spark, folder)
     assert df.columns == ["season", "prev_season"]
+
+
+def test_reports_over_loaded_tables_prune_season_partitions(spark, data_dir):
+    import io
+    from contextlib import redirect_stdout
+
+    from temporada.plans.schools import seller_status_transitions
+
+    load_crm_tables(spark, os.path.join(data_dir, "sf0.001"), "crm_prune_test")
+    t = CrmTables.from_catalog(spark, "crm_prune_test")
+    out = io.StringIO()
+    with redirect_stdout(out):
+        seller_status_transitions(t, t.season()).explain(mode="formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(season" in plan
+    assert "(season#" in plan.split("PartitionFilters:")[1].split("\n")[0]
