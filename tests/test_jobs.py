@@ -135,3 +135,40 @@ def test_reports_over_loaded_tables_prune_season_partitions(spark, data_dir):
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(season" in plan
     assert "(season#" in plan.split("PartitionFilters:")[1].split("\n")[0]
+
+
+def test_load_fails_on_a_missing_column(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for n in TABLE_NAMES:
+        df = spark.read.parquet(f"{folder}/{n}.parquet")
+        if n == "enrollment":
+            df = df.drop("number_of_students")
+        df.write.parquet(f"{scratch_dir}/{n}.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column number_of_students"):
+        load_crm_tables(spark, scratch_dir, "crm_missing")
+
+
+@pytest.mark.parametrize(
+    "company,expected",
+    [
+        ([{"id": 1, "crm_user_authorized_season": 2025}], [(2025, 2024)]),
+        ([], []),
+        ([{"id": 1, "crm_user_authorized_season": None}], []),
+    ],
+)
+def test_season_setting(spark, company, expected):
+    from temporada.functions.season import season_setting
+
+    t = golden.tables(spark, company=company)
+    assert [tuple(r) for r in season_setting(t.company).collect()] == expected
+
+
+def test_season_setting_fails_on_two_rows(spark):
+    from temporada.functions.season import season_setting
+
+    two = [{"id": 1, "crm_user_authorized_season": 2025}, {"id": 2, "crm_user_authorized_season": 2024}]
+    t = golden.tables(spark, company=two)
+    with pytest.raises(Exception, match="more than one settings row"):
+        season_setting(t.company).collect()
+    with pytest.raises(AmbiguousSeason):
+        t.season()
