@@ -203,4 +203,7 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def kept(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judged`` keeps."""
     df = with_statistics(numbered(docs), f"_{docs.columns.index('text')}")
-    return df.where(~F.expr(BASE_FAILED) & passes(rules)).select(*[f"_{i}" for i in range(len(docs.columns))]).toDF(*docs.columns)
+    # Spark would move a plain filter below the statistics and repeat their expressions many times over; exploding
+    # one element for each row to keep selects the same rows in place
+    df = df.withColumn("_keep", F.explode(F.when(~F.expr(BASE_FAILED) & passes(rules), F.array(F.lit(1)))))
+    return df.select(*[f"_{i}" for i in range(len(docs.columns))]).toDF(*docs.columns)
