@@ -1,7 +1,7 @@
 """Column-level building blocks: season, category filters, seller names, statuses."""
 
 from temporada.functions.filters import category_predicate, filter_in, filter_like
-from temporada.functions.season import Season, read_season, season_setting
+from temporada.functions.season import Season, season_setting
 from temporada.functions.seller import UNASSIGNED, login_is_usable, seller_name
 from temporada.functions.status import adoption_status, transition_label
 
@@ -13,7 +13,6 @@ __all__ = [
     "filter_in",
     "filter_like",
     "login_is_usable",
-    "read_season",
     "season_setting",
     "seller_name",
     "transition_label",

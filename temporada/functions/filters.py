@@ -11,6 +11,7 @@ evaluated inside generated code and can be pushed into scans.
 
 from __future__ import annotations
 
+import os
 import warnings
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -18,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Filter = Mapping[str, object]
+#: Warnings point at the first caller outside this folder.
+PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 class IgnoredFilterWarning(UserWarning):
@@ -77,13 +80,8 @@ def category_predicate(col: Column, filters: Sequence[Filter] | None) -> Column:
             predicate = predicate & filter_like(col, str(val))
         else:
             warnings.warn(
-                f"category filter with operator {flt.get('op')!r} is not supported and was ignored",
+                f"category filter {flt.get('op')!r} {val!r} is not supported and was ignored",
                 IgnoredFilterWarning,
-                stacklevel=2,
+                skip_file_prefixes=(PACKAGE,),
             )
     return predicate
-
-
-def has_name_filter(filters: Sequence[Filter] | None) -> bool:
-    """True when some IN or LIKE filter applies (such filters reject NULL names)."""
-    return any(str(f.get("op", "")).upper() in ("IN", "LIKE") for f in filters or ())

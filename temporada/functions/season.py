@@ -9,7 +9,7 @@ the table holds two or more rows. No row, or a NULL value, makes every
 season comparison NULL, so the reports come out empty.
 
 Jobs that must validate the season before writing anything read it eagerly
-with ``read_season`` and build a ``Season`` from the literal.
+with ``CrmTables.season`` and build a ``Season`` from the literal.
 """
 
 from __future__ import annotations
@@ -58,16 +58,6 @@ class Season:
         )
 
 
-def read_season(company: DataFrame) -> int | None:
-    """Read the season eagerly: ``None`` for no row or NULL, error for two or more rows."""
-    rows = company.select(rounded_season(F.col(SEASON_COLUMN)).alias("s")).limit(2).collect()
-    if len(rows) > 1:
-        raise AmbiguousSeason("company holds more than one settings row")
-    if not rows or rows[0]["s"] is None:
-        return None
-    return int(rows[0]["s"])
-
-
 def season_setting(company: DataFrame) -> DataFrame:
     """One row (season, prev_season) when the setting is usable, else no row.
 

@@ -19,7 +19,7 @@ from temporada.plans import categories, funnel, leads, lookups, schools, summari
 from temporada.plans.refresh import dashboard_refresh as refresh_reports
 from temporada.sources.load import load_crm_tables
 from temporada.sources.tables import CrmTables
-from temporada.streaming.lead_stage_counts import run_lead_stage_counts, stream_folder
+from temporada.streaming.lead_stage_counts import run_lead_stage_counts, source_key, state_root
 
 # Database names used by the jobs that write catalog tables.
 CRM_DATABASE = "crm"
@@ -339,6 +339,17 @@ def seller_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.seller_status_summary(t, s)
 
 
+def dependency_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools per administrative dependency by current status."""
+    t, s = _load(spark, folder)
+    return summaries.dependency_status_summary(t, s)
+
+
+def transition_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The change label of every pair of statuses, in both report variants."""
+    return summaries.transition_labels(CrmTables.from_folder(spark, folder))
+
+
 def region_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Schools per region by current status."""
     t, s = _load(spark, folder)
@@ -395,12 +406,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lead_stage_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the export's leads file into running counts per season and stage.
+    """Stream the export's leads into a table of running counts per season and stage.
 
-    State and output live under the session's checkpoint folder, keyed by
-    the source, so a rerun resumes instead of counting again.
+    State lives under the session's checkpoint folder and the table in the
+    ``crm_stream`` database, both named by the source, so a rerun resumes
+    instead of counting again.
     """
-    base = stream_folder(spark, "lead_stage_counts", folder.rstrip("/") + "/leads.parquet")
-    return run_lead_stage_counts(
-        spark, folder, f"{base}/output", f"{base}/checkpoint", file_glob="leads.parquet"
-    )
+    source = folder.rstrip("/") + "/leads.parquet"
+    key = source_key(source)
+    base = f"{state_root(spark)}/lead_stage_counts/{key}"
+    return run_lead_stage_counts(spark, source, base, "crm_stream", f"lead_stage_counts_{key}")

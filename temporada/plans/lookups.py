@@ -107,14 +107,9 @@ def category_semi_join(t: CrmTables, filters: Sequence[Filter] | None) -> DataFr
     """Own adoption rows (repeats kept) whose product's category name is allowed:
     not NULL, passing the filters and held by a category that has a product."""
     pc = product_categories(t, filters).where(F.col("category").isNotNull())
-    allowed = t.small(pc.select("category").distinct(), "categories")
     mapping = t.small(pc, "products", "categories")
     own = t.own_adoptions.select("lead_id", "cali_product_id")
-    return (
-        own.join(mapping, own["cali_product_id"] == mapping["product_id"])
-        .join(allowed, "category", "left_semi")
-        .select("lead_id", "cali_product_id")
-    )
+    return own.join(mapping, own["cali_product_id"] == mapping["product_id"]).select("lead_id", "cali_product_id")
 
 
 def partner_region_lookup(t: CrmTables) -> DataFrame:

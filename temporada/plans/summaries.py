@@ -62,6 +62,45 @@ def seller_status_summary(t: CrmTables, season: Season) -> DataFrame:
     )
 
 
+def dependency_status_summary(t: CrmTables, season: Season) -> DataFrame:
+    """Per administrative dependency: schools by current-season status.
+
+    Spellings that differ by case or outer blanks are one dependency; a NULL
+    or blank one is a group of its own, with a NULL name.
+    """
+    report = seller_status_transitions(t, season, ordered=False)
+    name = F.nullif(F.trim(F.lower("adm_dep")), F.lit(""))
+    return (
+        report.where(F.col("status_current").isNotNull())
+        .groupBy(name.alias("adm_dep"))
+        .agg(*_status_counts())
+    )
+
+
+def transition_labels(t: CrmTables) -> DataFrame:
+    """The change label of every pair of statuses, in both report variants.
+
+    The statuses are NULL, 1, 2, 3 and every stage id, so pairs that no
+    report produces show their fallback label too.
+    """
+    known = t.stages.select(F.col("id").alias("status")).where(F.col("status").isNotNull())
+    three = known.sparkSession.range(1, 4).select(F.col("id").alias("status"))
+    one = known.unionAll(three).distinct().agg(F.sort_array(F.collect_list("status")).alias("known"))
+    statuses = F.concat(F.array(F.lit(None).cast("bigint")), F.col("known"))
+    pairs = one.select(F.explode(statuses).alias("status_prev"), "known").select(
+        "status_prev", F.explode(statuses).alias("status_current")
+    )
+    labels = [
+        F.struct(
+            F.lit(v).alias("variant"),
+            transition_label(F.col("status_prev"), F.col("status_current"), v).alias("status_change"),
+        )
+        for v in ("seller", "category")
+    ]
+    rows = pairs.select("status_prev", "status_current", F.explode(F.array(*labels)).alias("label"))
+    return rows.select("label.variant", "status_prev", "status_current", "label.status_change")
+
+
 def region_status_summary(t: CrmTables, season: Season) -> DataFrame:
     """Per region: schools by current-season status."""
     report = seller_status_transitions(t, season, ordered=False)
@@ -189,25 +228,25 @@ def adoption_transition_history(t: CrmTables) -> DataFrame:
 def category_adoption_counts(t: CrmTables) -> DataFrame:
     """Per category name and season: schools, leads and own adoption rows.
 
-    Rows are reduced to (lead, category) with their row count before the
-    join to leads, and to (school, category, season) before the final
-    grouping, so distinct counts need no count-distinct.
+    Adoptions meet their lead first. Grouping them by lead and category then
+    needs no further shuffle, and neither leads nor schools need a
+    count-distinct.
     """
     pc = t.small(
         product_categories(t).where(F.col("category").isNotNull()), "products", "categories"
     )
     own = t.own_adoptions.select("lead_id", "cali_product_id").where(F.col("lead_id").isNotNull())
+    leads = t.leads.where(F.col("season").isNotNull() & F.col("partner_id").isNotNull()).select(
+        F.col("id").alias("lead_id"), "partner_id", "season"
+    )
     per_lead = (
         own.join(pc, own["cali_product_id"] == pc["product_id"])
-        .groupBy("lead_id", "category")
+        .join(leads, "lead_id")
+        .groupBy("lead_id", "category", "season", "partner_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    leads = t.leads.where(F.col("season").isNotNull() & F.col("partner_id").isNotNull()).select(
-        F.col("id").alias("lead_id"), "partner_id", "season"
-    )
     per_school = (
-        per_lead.join(leads, "lead_id")
-        .groupBy("category", "season", "partner_id")
+        per_lead.groupBy("category", "season", "partner_id")
         .agg(F.count(F.lit(1)).alias("_leads"), F.sum("_rows").alias("_rows"))
     )
     ids = t.partners.select(F.col("id").alias("partner_id"))
@@ -231,15 +270,16 @@ def product_adoption_counts(t: CrmTables) -> DataFrame:
     roll-up.
     """
     own = t.own_adoptions.where(F.col("lead_id").isNotNull())
-    per_lead = own.groupBy("lead_id", "cali_product_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_qty")
-    )
     leads = t.leads.where(F.col("season").isNotNull()).select(
         F.col("id").alias("lead_id"), "partner_id", "season"
     )
+    per_lead = (
+        own.join(leads, "lead_id")
+        .groupBy("lead_id", "cali_product_id", "season", "partner_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_qty"))
+    )
     per_school = (
-        per_lead.join(leads, "lead_id")
-        .groupBy("cali_product_id", "season", "partner_id")
+        per_lead.groupBy("cali_product_id", "season", "partner_id")
         .agg(
             F.count(F.lit(1)).alias("_leads"),
             F.sum("_rows").alias("_rows"),

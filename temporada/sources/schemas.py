@@ -60,12 +60,3 @@ TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 # Tables whose size does not grow with the business: they are candidates
 # for broadcast joins, always behind a row-count check.
 REFERENCE_TABLES: tuple[str, ...] = ("company", "stages", "categories", "products", "users", "geo")
-
-# Tables that grow with the number of schools.
-FACT_TABLES: tuple[str, ...] = (
-    "partners",
-    "leads",
-    "own_adoptions",
-    "competitor_adoptions",
-    "enrollment",
-)

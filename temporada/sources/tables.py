@@ -6,10 +6,9 @@ presence and type, and projects to the declared columns, so later column
 pruning reaches the scan.
 
 It also decides which reference tables may be broadcast. Broadcasting is
-only safe for a side of proven small size, so the bundle counts the rows
-of the reference tables a plan uses (once, in one small job) and hands out
-a broadcast hint only for tables under
-``broadcast_rows``. A table over the bound joins by shuffle instead.
+only safe for a side of proven small size, so the bundle measures the
+reference tables a plan wants to broadcast (rows and bytes, once) and hands
+out a broadcast hint only within its bounds. A larger table joins by shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from temporada.functions.season import AmbiguousSeason, Season
 from temporada.sources.schemas import REFERENCE_TABLES, SCHEMAS, TABLE_NAMES
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Bytes of a reference table (8 for each value, and its texts) up to which it may be broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 class SchemaMismatch(ValueError):
@@ -76,7 +77,7 @@ class CrmTables:
         self._sources = dict(frames)
         self._typed: dict[str, DataFrame] = {}
         self.broadcast_rows = broadcast_rows
-        self._ref_rows: dict[str, int] = {}
+        self._sizes: dict[str, tuple[int, int]] = {}
         self._seasons: list | None = None
 
     def table(self, name: str) -> DataFrame:
@@ -97,17 +98,13 @@ class CrmTables:
         folder: str,
         suffix: str = ".parquet",
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-        strict: bool = False,
     ) -> CrmTables:
         """Read ``<folder>/<table><suffix>`` for every table.
 
-        By default each file is read under its declared schema, which costs
-        no schema-inference job. ``strict=True`` instead reads the stored
-        schema and fails on a missing or mistyped column (what the load job
-        does once, so that reports over loaded tables can trust them).
+        A table is opened on first use, and a missing or mistyped column fails then.
         """
         base = folder.rstrip("/")
-        frames = {n: _reader(spark, f"{base}/{n}{suffix}", n, strict) for n in TABLE_NAMES}
+        frames = {n: _reader(spark, f"{base}/{n}{suffix}") for n in TABLE_NAMES}
         return cls(spark, frames, broadcast_rows)
 
     @classmethod
@@ -129,41 +126,32 @@ class CrmTables:
             return self.table(name)
         raise AttributeError(name)
 
-    def _facts(self) -> None:
-        """Count the reference tables and read the settings rows, in one small job.
-
-        A Parquet count reads only file footers; at most two settings rows
-        are read (two already make the season ambiguous).
-        """
-        season = F.round(F.col("crm_user_authorized_season")).cast("bigint")
-        parts = [
-            self.table("company").select(F.lit("_season").alias("t"), season.alias("n")).limit(2)
-        ]
-        parts += [
-            self.table(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-            for n in REFERENCE_TABLES
-        ]
-        seasons = []
-        for row in reduce(DataFrame.unionAll, parts).collect():
-            if row["t"] == "_season":
-                seasons.append(row["n"])
-            else:
-                self._ref_rows[row["t"]] = int(row["n"])
-        self._seasons = seasons
+    def _measure(self, names: tuple[str, ...]) -> None:
+        """Rows and bytes of the named reference tables that are not known yet, in one small job."""
+        new = [n for n in names if n not in self._sizes]
+        parts = []
+        for n in new:
+            df = self.table(n)
+            texts = [F.octet_length(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+            width = reduce(lambda x, y: x + y, [F.coalesce(c, F.lit(0)) for c in texts], F.lit(8 * len(df.columns)))
+            parts.append(df.agg(F.lit(n).alias("t"), F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")))
+        if parts:
+            for row in reduce(DataFrame.unionAll, parts).collect():
+                self._sizes[row["t"]] = (int(row["n"]), int(row["bytes"] or 0))
 
     def reference_rows(self, *names: str) -> dict[str, int]:
         """Row counts of the named reference tables (computed once per bundle)."""
-        if not self._ref_rows:
-            self._facts()
-        return {n: self._ref_rows[n] for n in names}
+        self._measure(names)
+        return {n: self._sizes[n][0] for n in names}
 
     def season_value(self) -> int | None:
         """The current season from ``company``: ``None`` without a usable row.
 
         Raises ``AmbiguousSeason`` when the table holds two or more rows.
         """
-        if self._seasons is None:
-            self._facts()
+        if self._seasons is None:  # two rows already make the season ambiguous
+            season = F.round(F.col("crm_user_authorized_season")).cast("bigint")
+            self._seasons = [r.n for r in self.table("company").select(season.alias("n")).limit(2).collect()]
         if len(self._seasons) > 1:
             raise AmbiguousSeason("company holds more than one settings row")
         if not self._seasons or self._seasons[0] is None:
@@ -171,16 +159,16 @@ class CrmTables:
         return int(self._seasons[0])
 
     def season(self) -> Season:
-        """The current season as literal columns, read with the reference counts."""
+        """The current season as literal columns."""
         return Season.of(self.season_value())
 
     def is_small(self, *names: str) -> bool:
-        """True when every named reference table holds at most ``broadcast_rows`` rows."""
+        """True when every named reference table is within ``broadcast_rows`` and BROADCAST_BYTES."""
         unknown = [n for n in names if n not in REFERENCE_TABLES]
         if unknown:
             raise ValueError(f"not reference tables: {', '.join(unknown)}")
         rows = self.reference_rows(*names)
-        return all(rows[n] <= self.broadcast_rows for n in names)
+        return all(rows[n] <= self.broadcast_rows and self._sizes[n][1] <= BROADCAST_BYTES for n in names)
 
     def small(self, df: DataFrame, *bounded_by: str) -> DataFrame:
         """Broadcast ``df`` if its size is bounded by small reference tables.
@@ -193,10 +181,8 @@ class CrmTables:
         return F.broadcast(df) if self.is_small(*bounded_by) else df
 
 
-def _reader(spark: SparkSession, path: str, name: str, strict: bool) -> Callable[[], DataFrame]:
-    if strict:
-        return lambda: spark.read.parquet(path)
-    return lambda: spark.read.schema(SCHEMAS[name]).parquet(path)
+def _reader(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
+    return lambda: spark.read.parquet(path)
 
 
 def _catalog_reader(spark: SparkSession, name: str) -> Callable[[], DataFrame]:

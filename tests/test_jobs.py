@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from temporada.plans.refresh import dashboard_refresh
 from temporada.sources.load import load_crm_tables
 from temporada.sources.schemas import TABLE_NAMES
 from temporada.sources.tables import CrmTables, SchemaMismatch
-from temporada.streaming.lead_stage_counts import run_lead_stage_counts
 from tests import golden
 
 
@@ -82,23 +82,47 @@ def test_dashboard_refresh_without_season_writes_empty_reports(spark):
     assert set(counts.values()) == {0}
 
 
-def test_stream_resumes_without_loss_or_double_counting(spark, data_dir, scratch_dir):
+def _stream_equals_batch(spark, folder):
+    result = jobs.lead_stage_counts_stream(spark, folder)
+    leads = spark.read.parquet(f"{folder}/leads.parquet")
+    batch = leads.groupBy("season", "stage_id").agg(F.count(F.lit(1)).alias("leads"))
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_stream_counts_a_folder_and_picks_up_added_files(spark, data_dir, scratch_dir):
     leads = spark.read.parquet(os.path.join(data_dir, "sf0.001", "leads.parquet"))
-    source = f"{scratch_dir}/source"
     first, second = leads.randomSplit([0.5, 0.5], seed=7)
-    first.write.parquet(f"{source}/part=1")
-    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    flat = f"{scratch_dir}/flat"
-    first.coalesce(1).write.parquet(flat)
-    run_lead_stage_counts(spark, flat, out, ck)
-    second.coalesce(1).write.mode("append").parquet(flat)
-    result = run_lead_stage_counts(spark, flat, out, ck)
-    # a third run with no new file changes nothing
-    result = run_lead_stage_counts(spark, flat, out, ck)
-    batch = leads.groupBy("season", "stage_id").agg(F.count(F.lit(1)).alias("leads"))
-    assert sorted(map(tuple, result.collect()), key=str) == sorted(
-        map(tuple, batch.collect()), key=str
-    )
+    first.write.parquet(f"{scratch_dir}/leads.parquet")
+    _stream_equals_batch(spark, scratch_dir)
+    second.write.mode("append").parquet(f"{scratch_dir}/leads.parquet")
+    _stream_equals_batch(spark, scratch_dir)
+    _stream_equals_batch(spark, scratch_dir)  # nothing new
+
+
+def test_stream_counts_a_single_file_and_starts_afresh_when_it_is_replaced(spark, data_dir, scratch_dir):
+    for data_set in ("sf0.001", "sf0.001", "sf0.01"):
+        shutil.copyfile(os.path.join(data_dir, data_set, "leads.parquet"), f"{scratch_dir}/leads.parquet")
+        _stream_equals_batch(spark, scratch_dir)
+
+
+def test_dependencies_are_counted_without_regard_to_case_and_blanks(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    expected: dict = {}
+    for r in jobs.seller_status_transitions(spark, folder).where("status_current is not null").collect():
+        counts = expected.setdefault((r.adm_dep or "").strip(" ").lower() or None, [0, 0, 0, 0])
+        counts[0] += 1
+        counts[r.status_current] += 1
+    assert {r[0]: list(r[1:]) for r in jobs.dependency_status_summary(spark, folder).collect()} == expected
+
+
+def test_transition_labels_cover_every_pair(spark, data_dir):
+    rows = jobs.transition_labels(spark, os.path.join(data_dir, "sf0.001")).collect()
+    labels = {tuple(r)[:3]: r.status_change for r in rows}
+    assert len(labels) == len(rows) == 2 * 10 * 10
+    assert labels["seller", 1, 1] == "Se mantiene adoptado"
+    assert labels["seller", None, 12] == "Otros casos"
+    differing = {k[1:] for k in labels if labels[k] != labels["seller", *k[1:]]}
+    assert differing == {(3, 2)}
 
 
 def test_approximate_school_counts_within_five_percent(spark, data_dir):
