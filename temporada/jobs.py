@@ -11,8 +11,11 @@ report or operator that does the work.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from temporada.functions.filters import Filter
 from temporada.functions.season import Season, season_setting as read_season_setting
 from temporada.operators.evidence import active_categories as active_category_names
 from temporada.plans import categories, funnel, leads, lookups, schools, summaries, validation
@@ -85,10 +88,12 @@ def partner_season_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return schools.partner_season_snapshot(t, s)
 
 
-def partner_season_roster(spark: SparkSession, folder: str) -> DataFrame:
+def partner_season_roster(
+    spark: SparkSession, folder: str, filters: Sequence[Filter] | None = None
+) -> DataFrame:
     """The snapshot for schools whose seller account exists."""
     t, s = _load(spark, folder)
-    return schools.partner_season_roster(t, s)
+    return schools.partner_season_roster(t, s, filters)
 
 
 def partner_season_roster_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,10 +108,12 @@ def compare_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return schools.compare_seasons(t, s)
 
 
-def seller_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def seller_status_transitions(
+    spark: SparkSession, folder: str, filters: Sequence[Filter] | None = None
+) -> DataFrame:
     """Per school, status in S and S-1 and the change label, by name."""
     t, s = _load(spark, folder)
-    return schools.seller_status_transitions(t, s)
+    return schools.seller_status_transitions(t, s, filters)
 
 
 def seller_status_transitions_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +153,12 @@ def compare_seasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return categories.compare_seasons_by_category(t, s)
 
 
-def category_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def category_status_transitions(
+    spark: SparkSession, folder: str, filters: Sequence[Filter] | None = None
+) -> DataFrame:
     """Per school and active category, statuses and change label, sorted."""
     t, s = _load(spark, folder)
-    return categories.category_status_transitions(t, s)
+    return categories.category_status_transitions(t, s, filters)
 
 
 def category_status_transitions_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,9 +409,11 @@ def crm_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_crm_tables(spark, folder, CRM_DATABASE)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the four dashboard reports into the ``crm_dashboard`` database."""
-    return refresh_reports(spark, CrmTables.from_folder(spark, folder), DASHBOARD_DATABASE)
+def dashboard_refresh(
+    spark: SparkSession, folder: str, filters: Sequence[Filter] | None = None
+) -> DataFrame:
+    """Write the four dashboard reports, under category ``filters``, into the ``crm_dashboard`` database."""
+    return refresh_reports(spark, CrmTables.from_folder(spark, folder), DASHBOARD_DATABASE, filters)
 
 
 def lead_stage_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

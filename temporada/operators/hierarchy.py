@@ -3,7 +3,7 @@
 ``ancestor_names`` climbs a fixed number of parent links, the way the
 dashboards find a school's region: the commune's parent is a city and the
 city's parent a region. ``root_ancestors`` follows parent links to the top
-instead, one link per round, and detects cycles.
+instead, in steps that double, and detects cycles.
 
 Both work on the ``geo`` reference table only and hand a result of at most
 one row per place to the caller, which broadcasts it when the table is
@@ -12,9 +12,11 @@ proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from temporada.sources.checkpoints import checkpointed
+
 
 def ancestor_names(geo: DataFrame, hops: int = 2) -> DataFrame:
     """(geo_id, ancestor_name): the name exactly ``hops`` parent links above each place.
@@ -32,54 +34,46 @@ def ancestor_names(geo: DataFrame, hops: int = 2) -> DataFrame:
     return walk.join(named, walk["_at"] == named["_to"], "left").select("geo_id", "ancestor_name")
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    return spark.sparkContext.getCheckpointDir()
-
-
-def root_ancestors(geo: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def root_ancestors(geo: DataFrame) -> DataFrame:
     """(id, root_id, depth): the topmost existing ancestor of every place.
 
     Parent links are followed until a node whose parent is NULL or names no
     existing place; that node is the root and ``depth`` the number of links
     followed. A place whose chain revisits a node gets NULL root and depth.
 
-    Each round moves every unresolved place one link up, so the number of
-    rounds is the depth of the hierarchy (plus the length of a cycle for
-    cyclic chains). Every ``checkpoint_every`` rounds the lineage is cut
-    with ``checkpoint()`` when the session names a checkpoint folder.
+    Every place points to one of its ancestors, at first its parent. In each
+    round it takes over the pointer of the place it points to, so the distance
+    doubles and a chain of n places needs about log2(n) rounds. If a round
+    brings no further place to its root, the places left lead into cycles.
     """
-    spark = geo.sparkSession
-    parents = geo.select(F.col("id").alias("_node"), F.col("parent_id").alias("_parent"))
     nodes = geo.select(F.col("id").alias("_exists"))
-    active = geo.select(
-        F.col("id"),
-        F.col("id").alias("_at"),
-        F.array(F.col("id")).alias("_path"),
-    )
-    done: DataFrame | None = None
-    rounds = 0
-    while True:
-        step = (
-            active.join(parents, active["_at"] == parents["_node"], "left")
-            .join(nodes, F.col("_parent") == nodes["_exists"], "left")
-            .select("id", "_at", "_path", "_parent", "_exists")
-        )
-        ends = F.col("_exists").isNull()  # NULL or dangling parent: _at is the root
-        cycles = ~ends & F.array_contains(F.col("_path"), F.col("_parent"))
-        resolved = step.where(ends | cycles).select(
+    up = F.col("_exists")
+    jumps = checkpointed(
+        geo.join(nodes, geo["parent_id"] == nodes["_exists"], "left").select(
             "id",
-            F.when(ends, F.col("_at")).alias("root_id"),
-            F.when(ends, (F.size("_path") - 1).cast("int")).alias("depth"),
+            F.coalesce(up, "id").alias("at"),
+            F.when(up.isNull(), 0).otherwise(1).cast("long").alias("hops"),
+            up.isNull().alias("rooted"),
         )
-        done = resolved if done is None else done.unionByName(resolved)
-        active = step.where(~ends & ~cycles).select(
-            "id",
-            F.col("_parent").alias("_at"),
-            F.concat(F.col("_path"), F.array(F.col("_parent"))).alias("_path"),
+    )
+    left = jumps.where("not rooted").count()
+    while left:
+        ahead = jumps.select(
+            F.col("id").alias("_from"),
+            F.col("at").alias("_at"),
+            F.col("hops").alias("_hops"),
+            F.col("rooted").alias("_rooted"),
         )
-        rounds += 1
-        if rounds % checkpoint_every == 0 and _checkpoint_dir(spark):
-            active = active.checkpoint()
-            done = done.checkpoint()
-        if active.isEmpty():
-            return done
+        moved = jumps.where("not rooted").join(ahead, F.col("at") == F.col("_from"))
+        moved = moved.select(
+            "id", F.col("_at").alias("at"), (F.col("hops") + F.col("_hops")).alias("hops"), F.col("_rooted").alias("rooted")
+        )
+        jumps = checkpointed(jumps.where("rooted").unionByName(moved))
+        before, left = left, jumps.where("not rooted").count()
+        if left == before:
+            break
+    return jumps.select(
+        "id",
+        F.when(F.col("rooted"), F.col("at")).alias("root_id"),
+        F.when(F.col("rooted"), F.col("hops").cast("int")).alias("depth"),
+    )

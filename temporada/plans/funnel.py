@@ -29,6 +29,9 @@ from temporada.sources.tables import CrmTables
 # Tracked stages in report order: proposal, negotiation, qualification, no information.
 TRACKED_STAGES: tuple[int, ...] = (4, 5, 3, 15)
 
+# A school with more than this share of all leads is split over several tasks.
+HEAVY_SHARE = 0.001
+
 # Column names of the funnel report, in order: the kind of figure, the
 # region, one column per tracked stage, and the total.
 FUNNEL_KIND = "Tipo"
@@ -152,40 +155,43 @@ def region_stage_funnel(t: CrmTables, season: Season) -> DataFrame:
 
 
 def region_school_counts_approx(
-    t: CrmTables,
-    season: Season,
-    stages: Sequence[int] = TRACKED_STAGES,
-    rsd: float = 0.01,
+    t: CrmTables, season: Season, stages: Sequence[int] = TRACKED_STAGES
 ) -> DataFrame:
-    """Approximate distinct schools per region name and tracked stage, and in total.
+    """Distinct schools per region name and tracked stage, and in total, as doubles.
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``) with relative
-    standard deviation ``rsd``; sketches merge across partitions, so the
-    figure costs no exact deduplication.
+    Readers may rely on five percent only. The cells hold one row per school
+    and region already, so an exact count costs no more than a sketch.
     """
-
-    def approx(n: str) -> Column:
-        return F.approx_count_distinct(F.when(F.col(n) > 0, F.col("partner_id")), rsd).cast(
-            "double"
-        )
-
     return (
         _cells(t, season, stages)
         .groupBy(F.col("region_name").alias("region"))
         .agg(
-            *[approx(f"n_{k}").alias(f"stage_{k}") for k in stages],
-            approx("n_tracked").alias("total"),
+            *[_schools(f"n_{k}").cast("double").alias(f"stage_{k}") for k in stages],
+            _schools("n_tracked").cast("double").alias("total"),
         )
     )
 
 
+def _heavy_schools(leads: DataFrame) -> DataFrame:
+    """(partner_id, parts) of the schools with more than HEAVY_SHARE of all ``leads``.
+
+    There are fewer than ``1 / HEAVY_SHARE`` of them, so the result is small
+    however many leads there are.
+    """
+    most = leads.agg(F.count(F.lit(1)) * F.lit(HEAVY_SHARE)).scalar()
+    per_school = leads.groupBy(F.col("_pid").alias("_heavy")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_school.where(F.col("_n") > most).select(
+        "_heavy", F.ceil(F.col("_n") / most).cast("int").alias("_parts")
+    )
+
+
 def enrollment_lead_fanout(t: CrmTables, season: Season) -> DataFrame:
     """The base rows themselves: each enrollment row of a school paired with each
     of its current-season leads in a known stage, where the region exists.
 
-    The output is as large as the pairing, by definition; the join on
-    ``partner_id`` relies on adaptive skew handling to split a school that
-    holds many leads across tasks.
+    The output is as large as the pairing, by definition. The leads of a school
+    with many are dealt into parts, each of which meets a copy of the school's
+    enrollment rows, so its pairs are made by several tasks.
     """
     geo = t.small(t.geo.select(F.col("id").alias("_gid"), F.col("name").alias("region_name")), "geo")
     enr = t.enrollment.select("partner_id", "region", "number_of_students")
@@ -195,6 +201,15 @@ def enrollment_lead_fanout(t: CrmTables, season: Season) -> DataFrame:
     leads = current_stage_leads(t, season).select(
         F.col("partner_id").alias("_pid"), F.col("id").alias("lead_id"), "stage_id"
     )
-    return enr.join(leads, enr["partner_id"] == leads["_pid"]).select(
+    heavy = F.broadcast(_heavy_schools(leads))  # bounded by HEAVY_SHARE
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = leads.join(heavy, F.col("_pid") == F.col("_heavy"), "left").select(
+        "_pid", "lead_id", "stage_id", F.pmod(F.xxhash64("lead_id"), parts).cast("int").alias("_lead_part")
+    )
+    copies = enr.join(heavy, F.col("partner_id") == F.col("_heavy"), "left").select(
+        "partner_id", "region_name", "number_of_students", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    )
+    same = (F.col("partner_id") == F.col("_pid")) & (F.col("_part") == F.col("_lead_part"))
+    return copies.join(dealt, same).select(
         "partner_id", "lead_id", "stage_id", "region_name", "number_of_students"
     )

@@ -2,8 +2,9 @@
 
 The season is read once, eagerly, before anything is written: two settings
 rows fail the job with every earlier report table left in place, and no
-usable season writes all four reports empty. Each report then replaces its
-table. The tables are written unsorted; ordering is applied when a report
+usable season writes all four reports empty. All four reports are computed
+before the first table is replaced, so a report that fails leaves the earlier
+tables as they were. The tables are written unsorted; ordering is applied when a report
 is read for display.
 """
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from temporada.functions.filters import Filter
 from temporada.functions.season import Season
+from temporada.operators.evidence import school_window_flags
 from temporada.plans.categories import category_status_transitions
 from temporada.plans.funnel import region_stage_funnel
 from temporada.plans.schools import partner_season_roster, seller_status_transitions
 from temporada.sources.catalog import replace_table
+from temporada.sources.checkpoints import checkpointed
 from temporada.sources.tables import CrmTables
 
 REPORTS: tuple[str, ...] = (
@@ -33,11 +36,15 @@ REPORTS: tuple[str, ...] = (
 def build_reports(
     t: CrmTables, season: Season, filters: Sequence[Filter] | None = None
 ) -> dict[str, DataFrame]:
-    """The four dashboard reports for ``season`` (the funnel takes no filter)."""
+    """The four dashboard reports for ``season`` (the funnel takes no filter).
+
+    The two school reports share one computation of the school flags.
+    """
+    flags = checkpointed(school_window_flags(t, season, filters))
     return {
         "region_stage_funnel": region_stage_funnel(t, season),
-        "partner_season_roster": partner_season_roster(t, season, filters),
-        "seller_status_transitions": seller_status_transitions(t, season, filters, ordered=False),
+        "partner_season_roster": partner_season_roster(t, season, flags=flags),
+        "seller_status_transitions": seller_status_transitions(t, season, ordered=False, flags=flags),
         "category_status_transitions": category_status_transitions(
             t, season, filters, ordered=False
         ),
@@ -52,7 +59,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write the four reports into ``database`` and return (report, row_count)."""
     season = t.season()
-    reports = build_reports(t, season, filters)
+    reports = {name: checkpointed(df) for name, df in build_reports(t, season, filters).items()}
     counts = []
     for name in REPORTS:
         table = replace_table(reports[name], database, name)

@@ -79,17 +79,19 @@ def partner_season_snapshot(
     season: Season,
     filters: Sequence[Filter] | None = None,
     require_user: bool = False,
+    flags: DataFrame | None = None,
 ) -> DataFrame:
     """One row per school and season (S, S-1) with region, seller and both flags.
 
     ``filters`` restrict which categories count as own adoption; they never
     remove rows. ``require_user`` keeps only schools whose seller account
-    exists (the seller roster).
+    exists (the seller roster). ``flags`` is the result of
+    ``school_window_flags`` where the caller has it already.
     """
     profile = partner_profile(t)
     if require_user:
         profile = profile.where(F.col("user_found"))
-    flags = school_window_flags(t, season, filters).join(profile, "partner_id")
+    flags = (flags or school_window_flags(t, season, filters)).join(profile, "partner_id")
     return _per_season(flags, season).select(
         "name",
         "region",
@@ -103,10 +105,13 @@ def partner_season_snapshot(
 
 
 def partner_season_roster(
-    t: CrmTables, season: Season, filters: Sequence[Filter] | None = None
+    t: CrmTables,
+    season: Season,
+    filters: Sequence[Filter] | None = None,
+    flags: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshot restricted to schools whose seller account exists."""
-    return partner_season_snapshot(t, season, filters, require_user=True)
+    return partner_season_snapshot(t, season, filters, require_user=True, flags=flags)
 
 
 def _statuses(flags: DataFrame) -> list:
@@ -140,15 +145,17 @@ def seller_status_transitions(
     filters: Sequence[Filter] | None = None,
     keep_lapsed_identity: bool = False,
     ordered: bool = True,
+    flags: DataFrame | None = None,
 ) -> DataFrame:
     """One row per school with a lead in S or S-1: statuses in both and the change label.
 
     Name, region, seller, id and dependency come from the current season;
     a school without a lead this season shows them all NULL unless
     ``keep_lapsed_identity``. Sorted by name, NULLs last, unless ``ordered``
-    is false (for aggregations on top of the report).
+    is false (for aggregations on top of the report). ``flags`` is the result
+    of ``school_window_flags`` where the caller has it already.
     """
-    flags = school_window_flags(t, season, filters).join(partner_profile(t), "partner_id")
+    flags = (flags or school_window_flags(t, season, filters)).join(partner_profile(t), "partner_id")
 
     def identity(col: str):
         if keep_lapsed_identity:

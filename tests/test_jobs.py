@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from temporada import jobs
 from temporada.functions.season import AmbiguousSeason, Season
-from temporada.plans import funnel
+from temporada.plans import funnel, refresh
 from temporada.plans.refresh import dashboard_refresh
 from temporada.sources.load import load_crm_tables
 from temporada.sources.schemas import TABLE_NAMES
@@ -69,6 +69,28 @@ def test_dashboard_refresh_writes_four_reports(spark):
     assert spark.table("dash_test.seller_status_transitions").count() == 5
 
 
+def test_dashboard_refresh_applies_filters_to_the_category_report(spark):
+    t, flt = golden.tables(spark), [{"op": "IN", "val": ["no such category"]}]
+    counts = _counts(dashboard_refresh(spark, t, "dash_test4", flt))
+    assert counts["category_status_transitions"] == 0
+    assert counts["seller_status_transitions"] == 5
+    adopted = spark.table("dash_test4.partner_season_roster").where("tiene_adoption = 1")
+    assert adopted.isEmpty()
+
+
+def test_a_failing_report_leaves_all_earlier_tables(spark, monkeypatch):
+    t = golden.tables(spark)
+    before = _counts(dashboard_refresh(spark, t, "dash_test5"))
+
+    def broken(*args, **kwargs):
+        return spark.range(1).select(F.raise_error(F.lit("made to fail")).alias("x"))
+
+    monkeypatch.setattr(refresh, "category_status_transitions", broken)
+    with pytest.raises(Exception, match="made to fail"):
+        dashboard_refresh(spark, golden.tables(spark, leads=[]), "dash_test5")
+    assert {name: spark.table(f"dash_test5.{name}").count() for name in before} == before
+
+
 def test_dashboard_refresh_with_two_settings_rows_replaces_nothing(spark):
     dashboard_refresh(spark, golden.tables(spark), "dash_test2")
     two = [{"id": 1, "crm_user_authorized_season": 2025}, {"id": 2, "crm_user_authorized_season": 2024}]

@@ -13,10 +13,14 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from temporada import jobs
-from temporada.plans import sql
+from temporada.operators import hierarchy
+from temporada.plans import funnel, sql
+from temporada.sources.checkpoints import checkpointed
 from temporada.sources.schemas import TABLE_NAMES
+from temporada.sources.tables import CrmTables
 from tests import golden
 
 HOT = 900
@@ -99,3 +103,28 @@ def test_cycles_and_dangling_parents(spark, hot_folder):
     assert roots[504] == (504, 0)
     assert roots[100] == (1, 2)
     assert roots[20] == (2, 1)
+
+
+def test_a_long_chain_of_places_resolves_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(hierarchy, "checkpointed", lambda df: rounds.append(1) or checkpointed(df))
+    geo = spark.createDataFrame([(i, f"p{i}", i - 1 if i else None) for i in range(100)], "id long, name string, parent_id long")
+    found = {r.id: (r.root_id, r.depth) for r in hierarchy.root_ancestors(geo).collect()}
+    assert found == {i: (0, i) for i in range(100)}
+    assert len(rounds) <= 8  # the parent links, then seven rounds
+
+
+def test_pairs_of_a_dominant_school_spread_over_tasks(spark, hot_folder):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t = CrmTables.from_folder(spark, hot_folder)
+        pairs = funnel.enrollment_lead_fanout(t, t.season()).where(F.col("partner_id") == HOT)
+        tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 2
+    assert sum(r["count"] for r in tasks) == 5 * 30  # enrollment rows times leads of the season
