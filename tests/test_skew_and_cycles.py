@@ -2,8 +2,8 @@
 
 The export below is the golden one plus made-up rows: one school holds more
 than a third of all leads, one lead holds most adoption rows, one seller owns
-most schools, and the geography has a cycle, a self-loop and dangling
-parents.
+most schools, a category has no name and two share one, and the geography has
+a cycle, a self-loop and dangling parents.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from temporada.sources.checkpoints import checkpointed
 from temporada.sources.schemas import TABLE_NAMES
 from temporada.sources.tables import CrmTables
 from tests import golden
+from tests.model import Model
 
 HOT = 900
 
@@ -47,6 +48,9 @@ def _hot_rows() -> dict[str, list[dict]]:
                       "stage_id": (4, 5, 3, 15, 1)[i % 5]})
     leads.append({"id": 20_000, "partner_id": 901, "season": 2025, "stage_id": 4})
     rows["leads"] += leads
+    rows["categories"] += [{"id": 8, "name": "Math"}, {"id": 9, "name": None}]
+    rows["products"] += [{"id": 8, "categ_id": 8}, {"id": 9, "categ_id": 9}]
+    rows["own_adoptions"] += [{"lead_id": i, "cali_product_id": p} for i in (12, 10_001) for p in (8, 9)]
     rows["own_adoptions"] += [{"lead_id": 10_001, "cali_product_id": 1 + i % 4} for i in range(80)]
     rows["competitor_adoptions"] += [{"lead_id": 10_002 + 2 * i} for i in range(10)]
     rows["enrollment"] += [{"partner_id": HOT, "region": 1, "number_of_students": 10 * i} for i in range(5)]
@@ -75,12 +79,8 @@ NAMES = [
     "region_stage_funnel",
     "stage_totals",
     "enrollment_lead_fanout",
-    "partner_season_snapshot",
-    "seller_status_transitions",
-    "category_status_transitions",
     "category_adoption_counts",
     "product_adoption_counts",
-    "adoption_transition_history",
     "user_partner_right_join",
     "reference_integrity_counts",
     "geo_root_region",
@@ -95,6 +95,20 @@ def test_hot_export_matches_reference_sql(spark, hot_folder, duck, name):
     assert got == expected
 
 
+MODELLED = [
+    "partner_season_snapshot",
+    "seller_status_transitions",
+    "category_status_transitions",
+    "adoption_transition_history",
+]
+
+
+@pytest.mark.parametrize("name", MODELLED)
+def test_hot_export_matches_the_plain_model(spark, hot_folder, name):
+    got = Counter(tuple(r) for r in getattr(jobs, name)(spark, hot_folder).collect())
+    assert got == Counter(getattr(Model(_hot_rows()), name)())
+
+
 def test_cycles_and_dangling_parents(spark, hot_folder):
     roots = {r[0]: (r[1], r[2]) for r in jobs.geo_root_region(spark, hot_folder).collect()}
     assert roots[500] == (None, None) and roots[501] == (None, None)
