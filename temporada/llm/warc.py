@@ -32,6 +32,8 @@ START = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r\n")
 VERSION = re.compile(rb"WARC/1\.\d\r\n")
 #: Records in an archive at most; the reader holds one archive in memory.
 PER_ARCHIVE = 20_000
+#: Compressed bytes given to the decompressor at once; what lies behind a record's end is copied at most this far.
+STEP = 1 << 14
 
 
 def digest(data: bytes) -> str:
@@ -44,7 +46,7 @@ def _lines(*pairs: tuple[str, object]) -> bytes:
     return "".join(f"{k}: {v}\r\n" for k, v in clean).encode("utf-8", "replace")
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | str, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
     """A response record, or a revisit record if ``refers_to`` names the page with the same payload."""
     http = b"HTTP/1.1 200 OK\r\n" + _lines(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload)))
     block = http + b"\r\n" + (payload if refers_to is None else b"")
@@ -68,7 +70,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, at_least: int = 0)
 
     Of pages with equal payloads of ``at_least`` bytes or more, the one with
     the largest page_id becomes a response and the others revisit it. A null
-    html is an empty payload. Spark's own writer makes the files, so any file
+    html is an empty payload. A page without an id revisits a page with one,
+    but none revisits it. Spark's own writer makes the files, so any file
     system works and lost tasks leave nothing behind.
     """
     rows = pick(pages, "page_id", "url", "html")
@@ -79,17 +82,21 @@ def write_archives(pages: DataFrame, folder: str, date: str, at_least: int = 0)
     first = first.where("n > 1").select("sha", "first", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("salt"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(16)).cast("int"))
     joined = salted.join(first, ["sha", "salt"], "left")
-    refers_to = F.when(long_enough & (F.col("first") != F.col("page_id")), F.col("first"))
+    refers_to = F.when(long_enough & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"])
             packed = [
-                gzip.compress(record(i, u, h.encode(), None if pd.isna(r) else int(r), date), 6, mtime=0) for i, u, h, r in rows
+                gzip.compress(record(i, u, h.encode(), r, date), 6, mtime=0) for i, u, h, r in rows
             ]
             yield pd.DataFrame({"member": packed})
 
-    found = joined.select("page_id", "url", "html", refers_to.alias("refers_to")).mapInPandas(members, "member binary")
+    # As text, ids stay exact in pandas where some are null.
+    page_id = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    found = joined.select(
+        page_id.alias("page_id"), "url", "html", refers_to.cast("string").alias("refers_to")
+    ).mapInPandas(members, "member binary")
     writer = found.select(F.col("member").cast("string")).write
     writer.option("encoding", "ISO-8859-1").option("lineSep", BETWEEN.decode("ISO-8859-1")).option(
         "maxRecordsPerFile", PER_ARCHIVE
@@ -137,18 +144,20 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
 
 def _member(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str], bytes]]]:
     """The end of the gzip member at ``at`` and its records."""
-    unzip = zlib.decompressobj(31)
+    unzip, parts, end = zlib.decompressobj(31), [], at
     try:
-        inside = unzip.decompress(memoryview(data)[at:])
+        while end < len(data) and not unzip.eof:
+            parts.append(unzip.decompress(data[end : end + STEP]))
+            end = min(end + STEP, len(data))
     except zlib.error as error:
         raise ValueError("damaged gzip member") from error
     if not unzip.eof:
         raise ValueError("gzip member cut off")
-    records, place = [], 0
+    inside, records, place = b"".join(parts), [], 0
     while place < len(inside):
         place, headers, payload = _record(inside, place)
         records.append((headers, payload))
-    return len(data) - len(unzip.unused_data), records
+    return end - len(unzip.unused_data), records
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -225,13 +234,13 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 def archived_pages(pages: DataFrame, folder: str, date: str) -> DataFrame:
     """Archive ``pages`` in ``folder`` and return an index of what can be read back.
 
-    Columns: page_id, payload_bytes, payload_digest, record_type, refers_to
+    Columns: page_id (null for pages without one), payload_bytes, payload_digest, record_type, refers_to
     (the page_id of the response that a revisit refers to), archive, offset
     and length.
     """
     write_archives(pages, folder, date)
     found = read_archives(pages.sparkSession, folder, payloads=False).where("gap is null")
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).try_cast("long")
     return found.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"), "archive", "offset", "length",
