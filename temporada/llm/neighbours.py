@@ -115,11 +115,11 @@ def sound(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(vec_id, vector) of the usable rows.
 
     Left out are vectors that are null, zero, or hold null or non-finite
-    components, and those not as long as most others.
+    components, those not as long as most others, and rows without an id.
     """
     rows = pick(vectors, id_column, vector_column).toDF("vec_id", "vector").withColumn("vector", F.col("vector").cast("array<double>"))
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
-    rows = rows.where(F.col("vector").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda v: v != 0))
+    rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda v: v != 0))
     size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     return rows.where(F.size("vector") == (size.size if size else 0))
 

@@ -19,7 +19,6 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
@@ -75,7 +74,8 @@ def tokenised(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int =
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file. ``end_id``
     closes each document. ``ids`` holds little-endian unsigned 32-bit
-    integers. A null text is an empty one: a piece with the end alone.
+    integers. A null text is an empty one: a piece with the end alone. A null
+    doc_id stays null.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +90,10 @@ def tokenised(docs: DataFrame, tokenizer: str, limit: int = 2048, end_id: int =
                         rows.append((doc_id, piece, start, length, ids[start : start + length].tobytes()))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    return pick(docs, "doc_id", "text").mapInPandas(run, "doc_id long, piece int, start long, length long, ids binary")
+    # As text, ids stay exact in pandas where some are null.
+    rows = pick(docs, "doc_id", "text").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    pieces = rows.mapInPandas(run, "doc_id string, piece int, start long, length long, ids binary")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def plan(counts: dict[int, int], limit: int) -> list[tuple[int, int, int, int, int]]:
@@ -156,14 +159,13 @@ def packed(pieces: DataFrame, limit: int = 2048) -> DataFrame:
     ranked = pieces.withColumn("_share", share).withColumn("_own", own).join(starts, ["length", "_share"])
     ranked = ranked.select(*pieces.columns, (F.col("_before") + F.col("_own") - 1).alias("_rank"))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch.pop("_rank").to_numpy()
-            run = np.searchsorted(keys, length * widest + rank, side="right") - 1
-            yield batch.assign(sequence_id=sequences[run] + rank - ranks[run], offset=offsets[run])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        run = np.searchsorted(keys, length * widest + rank, side="right") - 1
+        return pd.DataFrame({"sequence_id": sequences[run] + rank.to_numpy() - ranks[run], "offset": offsets[run]})
 
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.mapInPandas(place, schema)
+    placed = ranked.withColumn("_place", place("length", "_rank"))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:

@@ -61,12 +61,11 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, fp): the fingerprint of each document as a signed long."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": found.view(np.int64)})
+    @F.pandas_udf("long")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return pick(docs, "doc_id", "text").mapInPandas(run, "doc_id long, fp long")
+    return pick(docs, "doc_id", "text").select(F.col("doc_id").cast("long").alias("doc_id"), of("text").alias("fp"))
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -254,8 +253,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     ``distance`` bits. component_id is the smallest doc_id that links reach,
     the document itself included. Equal texts are reduced to one fingerprint
     before the search. Documents without words, null texts among them, all
-    have fingerprint 0 and are linked like any others. An empty table gives an
-    empty result; other columns are ignored.
+    have fingerprint 0 and are linked like any others. A null doc_id is never
+    the smallest one, so component_id is null only if the whole group has no
+    ids. An empty table gives an empty result; other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle))
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
@@ -273,7 +273,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The rows of ``docs``, with all their columns, of one document of each group: that with the smallest doc_id.
 
-    Of repeated rows with the same doc_id, one stays.
+    Of repeated rows with the same doc_id, one stays. Rows without a doc_id
+    can't be told apart, so they all stay.
     """
     groups = near_duplicates(docs, shingle, distance)
     first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
@@ -281,4 +282,4 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2
     rows = numbered(docs).join(first, F.col(doc_id) == first["doc_id"], "left_semi")
     if not first.where("n > 1").isEmpty():
         rows = rows.dropDuplicates([doc_id])
-    return rows.toDF(*docs.columns)
+    return rows.union(numbered(docs).where(F.col(doc_id).isNull())).toDF(*docs.columns)
