@@ -11,9 +11,9 @@ Plan shape, chosen for very large fact tables:
   small product -> category-name map and broadcast into the scan of
   ``own_adoptions`` (after a row-count check), so the largest table is
   never shuffled on product and a dominant product causes no skew;
-* evidence is reduced to distinct lead ids (or lead-category pairs) with a
-  map-side partial aggregate before it is shuffled, so repeated rows and a
-  lead holding a third of all rows cost one row per map task;
+* evidence is reduced to distinct lead ids (or one set of categories per
+  lead) with a map-side partial aggregate before it is shuffled, so repeated
+  rows and a lead holding a third of all rows cost one row per map task;
 * leads are rolled up to schools with season-conditional aggregates keyed by
   ``partner_id`` alone: one shuffle serves both seasons, partial aggregation
   collapses a school with a huge number of leads before the exchange, and
@@ -71,12 +71,17 @@ def own_evidence_leads(t: CrmTables, filters: Sequence[Filter] | None = None) ->
 
 
 def own_lead_categories(t: CrmTables, filters: Sequence[Filter] | None = None) -> DataFrame:
-    """Distinct (lead_id, category) of own adoptions; the category name may be NULL."""
+    """(lead_id, adopted): each lead with own adoptions and the set of their categories.
+
+    ``adopted`` is an array<struct<category>>, whose names may be NULL. It is
+    bounded by the categories table. The sets are built before the shuffle on
+    ``lead_id`` too, so a lead with very many rows costs one row per map task.
+    """
     return (
         _own_with_category(t, filters)
         .where(F.col("lead_id").isNotNull())
-        .select("lead_id", "category")
-        .distinct()
+        .groupBy("lead_id")
+        .agg(F.collect_set(F.struct("category")).alias("adopted"))
     )
 
 
@@ -144,34 +149,55 @@ def school_window_flags(
     return leads.groupBy("partner_id").agg(*aggs)
 
 
-def school_window_categories(
+#: Stands for the school of leads without one. Schools have positive ids.
+NO_SCHOOL = -(1 << 63)
+
+
+def school_evidence(
     t: CrmTables, season: Season, filters: Sequence[Filter] | None = None
 ) -> DataFrame:
-    """Per ``partner_id`` with a lead in S or S-1: presence, competitor flag and adopted names.
+    """(partner_id, seen): what the leads of S and S-1 say about each school, in one set.
 
-    Columns: partner_id, in_cur, comp_cur, cats_cur, in_prev, comp_prev,
-    cats_prev. ``cats_*`` is the set of non-NULL category names with own
-    evidence on some lead of the school in that season; it is bounded by the
-    categories table, whatever the number of leads.
+    An element of ``seen`` tells whether the lead is of S (``is_cur``), whether
+    a competitor row names it (``has_comp``) and one adopted category
+    (``adopted``, a struct<category>, or NULL without own adoptions). The set
+    is bounded by the categories table, whatever the number of leads.
+
+    The school columns and the active categories of a report both come from
+    this one set. Spark therefore finds the same shuffle below both and runs
+    it once. Leads without a school count for the active categories, so they
+    are kept, under NO_SCHOOL.
     """
-    leads = window_leads(t, season).where(F.col("partner_id").isNotNull())
-    presence = flag_leads(leads, competitor_leads(t), "has_comp").select(
-        "partner_id", "season", "has_comp", F.lit(None).cast("string").alias("category")
+    leads = flag_leads(window_leads(t, season), competitor_leads(t), "has_comp")
+    own = own_lead_categories(t, filters)
+    rows = leads.join(own, leads["id"] == own["lead_id"], "left").select(
+        F.coalesce("partner_id", F.lit(NO_SCHOOL)).alias("partner_id"),
+        _in(F.col("season"), season.current).alias("is_cur"),
+        "has_comp",
+        F.explode_outer("adopted").alias("adopted"),
     )
-    cats = own_lead_categories(t, filters).where(F.col("category").isNotNull())
-    adopted = cats.join(leads, cats["lead_id"] == leads["id"]).select(
-        "partner_id", "season", F.lit(False).alias("has_comp"), "category"
-    )
-    rows = presence.unionByName(adopted)
-    aggs = []
-    for suffix, value in (("cur", season.current), ("prev", season.prev)):
-        in_season = _in(F.col("season"), value)
-        aggs += [
-            F.bool_or(in_season).alias(f"in_{suffix}"),
-            F.bool_or(in_season & F.col("has_comp")).alias(f"comp_{suffix}"),
-            F.collect_set(F.when(in_season, F.col("category"))).alias(f"cats_{suffix}"),
+    seen = F.collect_set(F.struct("is_cur", "has_comp", "adopted"))
+    return rows.groupBy("partner_id").agg(seen.alias("seen"))
+
+
+def school_window_categories(evidence: DataFrame) -> DataFrame:
+    """Per school of ``school_evidence``: presence, competitor flag and adopted names.
+
+    Columns: partner_id, in_cur, comp_cur, cats_cur, in_prev, comp_prev,
+    cats_prev. ``cats_*`` holds the non-NULL category names with own evidence
+    on some lead of the school in that season.
+    """
+    columns = []
+    cur = F.filter("seen", lambda s: s["is_cur"])
+    prev = F.filter("seen", lambda s: ~s["is_cur"])
+    for suffix, of_season in (("cur", cur), ("prev", prev)):
+        names = F.transform(of_season, lambda s: s["adopted"]["category"])
+        columns += [
+            (F.size(of_season) > 0).alias(f"in_{suffix}"),
+            F.exists(of_season, lambda s: s["has_comp"]).alias(f"comp_{suffix}"),
+            F.array_compact(names).alias(f"cats_{suffix}"),
         ]
-    return rows.groupBy("partner_id").agg(*aggs)
+    return evidence.select("partner_id", *columns)
 
 
 def active_categories(
@@ -183,23 +209,22 @@ def active_categories(
     name is kept unless an IN or LIKE filter applies.
     """
     cur = t.leads.where(F.col("season") == season.current).select(F.col("id").alias("lead_id"))
-    return (
-        own_lead_categories(t, filters)
-        .join(cur, "lead_id", "left_semi")
-        .select("category")
-        .distinct()
-    )
+    own = own_lead_categories(t, filters).join(cur, "lead_id", "left_semi")
+    return own.select(F.inline("adopted")).distinct()
 
 
-def active_category_list(
-    t: CrmTables, season: Season, filters: Sequence[Filter] | None = None
-) -> Column:
-    """The active categories as one array<struct<category>> value (a scalar subquery).
+def active_in(evidence: DataFrame) -> DataFrame:
+    """The active categories, taken from the ``school_evidence`` of a report."""
+    adopted = F.filter("seen", lambda s: s["is_cur"] & s["adopted"].isNotNull())
+    return evidence.select(F.inline(F.transform(adopted, lambda s: s["adopted"]))).distinct()
+
+
+def as_list(names: DataFrame) -> Column:
+    """Active categories as one array<struct<category>> value (a scalar subquery).
 
     Its length is bounded by the categories reference table, so it can be
     attached to every school row and exploded without any join.
     """
-    names = active_categories(t, season, filters)
     return names.select(
         F.coalesce(
             F.sort_array(F.collect_list(F.struct(F.col("category").alias("category")))),

@@ -26,8 +26,11 @@ from temporada.functions.filters import Filter
 from temporada.functions.season import Season
 from temporada.functions.status import adoption_status, transition_label
 from temporada.operators.evidence import (
-    active_category_list,
+    active_categories,
+    active_in,
+    as_list,
     own_lead_categories,
+    school_evidence,
     school_window_categories,
     window_leads,
 )
@@ -56,8 +59,9 @@ def _school_categories(
 ) -> DataFrame:
     """School rows (existing schools with a lead in S or S-1) with their profile,
     one per active category."""
-    wide = school_window_categories(t, season, filters).join(partner_profile(t), "partner_id")
-    return _with_active(wide, active_category_list(t, season, filters))
+    evidence = school_evidence(t, season, filters)
+    wide = school_window_categories(evidence).join(partner_profile(t), "partner_id")
+    return _with_active(wide, as_list(active_in(evidence)))
 
 
 def category_grid(
@@ -71,7 +75,7 @@ def category_grid(
         .distinct()
         .join(ids, "partner_id", "left_semi")
     )
-    return _with_active(seasons, active_category_list(t, season, filters)).select(
+    return _with_active(seasons, as_list(active_categories(t, season, filters))).select(
         "partner_id", F.col("season").cast("int").alias("season"), "category"
     )
 
@@ -201,19 +205,13 @@ def category_adoption_flag(
     every active category."""
     ids = t.partners.select(F.col("id").alias("partner_id"))
     leads = window_leads(t, season).join(ids, "partner_id", "left_semi")
-    per_lead = (
-        own_lead_categories(t, filters)
-        .where(F.col("category").isNotNull())
-        .groupBy("lead_id")
-        .agg(F.collect_set("category").alias("_cats"))
-    )
-    marked = per_lead.select(F.col("lead_id").alias("_key"), "_cats")
+    marked = own_lead_categories(t, filters).select(F.col("lead_id").alias("_key"), "adopted")
     rows = leads.join(marked, leads["id"] == marked["_key"], "left")
-    rows = _with_active(rows, active_category_list(t, season, filters))
+    rows = _with_active(rows, as_list(active_categories(t, season, filters)))
     return rows.select(
         F.col("id").alias("lead_id"),
         "category",
-        F.coalesce(F.array_contains(F.col("_cats"), F.col("category")), F.lit(False))
+        F.coalesce(F.array_contains(F.col("adopted.category"), F.col("category")), F.lit(False))
         .cast("int")
         .alias("has_own"),
     )

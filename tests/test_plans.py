@@ -87,3 +87,16 @@ def test_school_rollup_aggregates_before_the_shuffle(spark, data_dir):
 def test_sorted_reports_spread_ties(spark, data_dir):
     plan = plan_text(jobs.category_status_transitions(spark, os.path.join(data_dir, "sf0.001")))
     assert re.search(r"rangepartitioning\(name#\d+ ASC NULLS LAST, category#\d+ ASC NULLS LAST, _tie", plan)
+
+
+@pytest.mark.parametrize(("name", "shared"), [("category_status_transitions", "partner_id"), ("category_adoption_flag", "lead_id")])
+def test_category_reports_read_the_adoptions_once(spark, data_dir, name, shared):
+    """The active categories come from the shuffle that the report itself reads."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(rf"ReusedExchange \[{shared}#\d+L, buf", plan)
