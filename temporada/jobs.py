@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from temporada.functions.filters import Filter
 from temporada.functions.season import Season, season_setting as read_season_setting
 from temporada.operators.evidence import active_categories as active_category_names
-from temporada.plans import categories, funnel, leads, lookups, schools, summaries, validation
+from temporada.plans import categories, funnel, leads, lookups, schools, summaries, trends, validation
 from temporada.plans.refresh import dashboard_refresh as refresh_reports
 from temporada.sources.load import load_crm_tables
 from temporada.sources.tables import CrmTables
@@ -132,6 +132,31 @@ def seller_status_transitions_lapsed_identity(spark: SparkSession, folder: str)
     return schools.seller_status_transitions(t, s, keep_lapsed_identity=True)
 
 
+# --- season planning -------------------------------------------------------
+
+
+def competitor_displacement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and competitor, schools seen and those that gave up own products."""
+    return trends.competitor_displacement(CrmTables.from_folder(spark, folder))
+
+
+def student_reach_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and season, students and schools and how many own products reach."""
+    return trends.student_reach_by_region(CrmTables.from_folder(spark, folder))
+
+
+def season_pace_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and month, leads and schools so far in S beside S-1."""
+    t, s = _load(spark, folder)
+    return trends.season_pace_by_region(t, s)
+
+
+def category_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
+    """Per adopting school, the categories it lacks, the likeliest first."""
+    t, s = _load(spark, folder)
+    return trends.category_cross_sell(t, s)
+
+
 # --- category reports ------------------------------------------------------
 
 
@@ -168,6 +193,12 @@ def category_status_transitions_filtered(spark: SparkSession, folder: str) -> Da
     return categories.category_status_transitions(t, s, flt)
 
 
+def category_status_transitions_like_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Category transitions for the categories whose name ends in a percent sign."""
+    t, s = _load(spark, folder)
+    return categories.category_status_transitions(t, s, [{"op": "LIKE", "val": "%_\\%"}])
+
+
 def category_status_transitions_stacked_filters(spark: SparkSession, folder: str) -> DataFrame:
     """Category transitions under an IN list and a LIKE pattern together."""
     t, s = _load(spark, folder)
