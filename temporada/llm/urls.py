@@ -1,9 +1,9 @@
 """Judging web addresses before they are fetched or kept.
 
 Rules for hosts and paths decide first. All other addresses are judged by
-their words: host names are split into words by the likeliest segmentation
-(Viterbi search over a unigram model), and a multinomial naive Bayes model
-scores the words of host and path.
+their words: names are split into words by the likeliest segmentation
+(Viterbi search over a unigram model counted in a corpus), and a multinomial
+naive Bayes model scores the words of host and path.
 """
 
 from __future__ import annotations
@@ -48,39 +48,57 @@ online free news download link track team open software free library content
 EITHER = "www com net org info example en de fr es index page home article about contact shop store blog html".split()
 #: Added to every count, so that unseen words don't decide alone.
 RARE = 0.1
-TOKEN = re.compile(r"[^\W_]+")
+#: Share of the example words in the unigram model; the rest comes from the counted corpus.
+EXAMPLES = 0.05
+#: The unigram model's cost of every part of a name. It keeps short words from being found by chance in longer ones.
+PART = 6.0
+#: Its further costs of an unknown part, and of each letter in it.
+UNKNOWN, LETTER = math.log(100), math.log(26)
+TOKEN = re.compile(r"[^\W\d_]+|\d+")
 
 
 class Judge(NamedTuple):
-    """Word costs for the segmentation, and the naive Bayes model."""
+    """Word costs for the segmentation with the lengths of these words, and the naive Bayes model."""
 
     costs: dict[str, float]
-    longest: int
-    unknown: float
+    lengths: list[int]
     scores: dict[str, float]
+    unknown: float
     prior: float
 
 
-def learn(blocked: list[str], harmless: list[str], prior: float = 0.1) -> Judge:
-    """A judge from example words; ``prior`` is the share of addresses expected to be blocked."""
+def learn(
+    blocked: list[str], harmless: list[str], prior: float = 0.1, counts: dict[str, int] | None = None, total: int = 0
+) -> Judge:
+    """A judge from example words and from the word ``counts`` of a corpus of ``total`` words.
+
+    ``prior`` is the share of addresses expected to be blocked.
+    """
     bad, good = Counter(blocked), Counter(harmless)
-    both = bad + good
-    total, kinds = both.total(), len(both)
-    costs = {w: -math.log((n + 1) / (total + kinds)) for w, n in both.items()}
-    log = lambda counts, w: math.log((counts[w] + RARE) / (counts.total() + RARE * kinds))
+    both, counts = bad + good, counts or {}
+    share = lambda w: EXAMPLES * both[w] / both.total() + (1 - EXAMPLES) * counts.get(w, 0) / max(total, 1)
+    costs = {w: PART - math.log(share(w)) for w in {*both, *counts}}
+    log = lambda counts, w: math.log((counts[w] + RARE) / (counts.total() + RARE * len(both)))
+    # The share of words seen once estimates how likely the next word is a new one.
+    new = lambda counts: math.log((sum(n == 1 for n in counts.values()) + RARE) / (counts.total() + RARE))
     scores = {w: log(bad, w) - log(good, w) for w in both}
-    return Judge(costs, max(map(len, both), default=1), math.log(total + kinds), scores, math.log(prior / (1 - prior)))
+    return Judge(costs, sorted({len(w) for w in costs}), scores, new(bad) - new(good), math.log(prior / (1 - prior)))
 
 
 def segment(name: str, judge: Judge) -> list[str]:
-    """The likeliest split of a name into words; each unknown letter costs as much as a rare word."""
+    """The likeliest split of a name into known words and unknown parts."""
     best: list[tuple[float, int]] = [(0.0, 0)]
+    part = (math.inf, 0)
     for end in range(1, len(name) + 1):
-        options = [(best[end - 1][0] + judge.unknown, end - 1)]
-        for start in range(max(0, end - judge.longest), end):
-            cost = judge.costs.get(name[start:end])
+        # the unknown part that ends here: the one before with a letter more, or a new one
+        part = min((part[0] + LETTER, part[1]), (best[end - 1][0] + PART + UNKNOWN + LETTER, end - 1))
+        options = [part]
+        for length in judge.lengths:
+            if length > end:
+                break
+            cost = judge.costs.get(name[end - length : end])
             if cost is not None:
-                options.append((best[start][0] + cost, start))
+                options.append((best[end - length][0] + cost, end - length))
         best.append(min(options))
     words, end = [], len(name)
     while end:
@@ -91,18 +109,9 @@ def segment(name: str, judge: Judge) -> list[str]:
 
 
 def score(host: str, path: str, judge: Judge) -> float:
-    """The log odds that an address is to be blocked.
-
-    Names that split into known words only count word by word. Others count
-    as one unknown word, which says nothing, so that short words found by
-    chance inside them carry no weight.
-    """
-    total = judge.prior
-    for name in TOKEN.findall(host) + TOKEN.findall(path.lower()):
-        parts = [name] if name in judge.costs or len(name) > 64 else segment(name, judge)
-        if all(p in judge.costs for p in parts):
-            total += sum(judge.scores[p] for p in parts)
-    return total
+    """The log odds that an address is to be blocked; every part of every name counts."""
+    names = TOKEN.findall(host) + TOKEN.findall(path.lower())
+    return judge.prior + sum(judge.scores.get(part, judge.unknown) for name in names for part in segment(name, judge))
 
 
 def host_of(url: Column) -> Column:

@@ -133,6 +133,14 @@ def test_names_are_split_into_words():
     judge = urls.learn(urls.BLOCKED + urls.EITHER, urls.HARMLESS + urls.EITHER)
     assert urls.segment("onlinecasino", judge) == ["online", "casino"]
     assert urls.segment("", judge) == []
+    assert urls.segment("adultx", judge) == ["adult", "x"]
+    assert urls.segment("essex", judge) == ["essex"]
+
+
+@pytest.mark.parametrize("name", ["adultx", "casinowin24", "qzv" * 30 + "casinopoker"])
+def test_joined_names_count_in_parts(spark, name):
+    pages = spark.createDataFrame([(1, f"https://{name}.example.net/en/1")], "page_id long, url string")
+    assert urls.judged(pages).first().verdict == "block"
 
 
 # Made-up chat turns, some of which try to forge control strings.
