@@ -55,7 +55,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for the address of every page."""
-    return urls.judged(read(spark, folder, "pages"))
+    pages = read(spark, folder, "pages")
+    return urls.judged(pages, judge=urls.judge_from(read(spark, folder, "documents"), pages))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from temporada.llm.shared import pick
+from temporada.llm.shared import pick, stored
 
 #: (rule, allow or block); a rule is a host, with its subdomains, and the start of a path.
 RULES = (
@@ -29,23 +29,32 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-#: Typical words of addresses to block, and of harmless ones, made up as training examples.
+#: Typical words of addresses to block, topic by topic: sex, gambling, medicines, money, imitations, piracy, advertising.
 BLOCKED = """
-adult sex porn xxx cam cams escort nude dating hot girls casino poker slots slot bet bets betting win jackpot
-lottery bonus pills pill viagra cialis pharmacy meds weight loss cheap replica rolex outlet discount coupon free
-spam farm link links seo backlinks ads ad track tracker tracking click clicks popup banner affiliate promo payday
-loan loans crypto forex profit rich money hack crack keygen warez torrent pirate serial
-adult content online casino win free bets cheap pills spam farm ads track sex cam free porn
+adult adults porn porno xxx sex sexy nude naked erotic escort escorts fetish webcam cams milf hentai hookup hookups
+casino casinos poker roulette blackjack jackpot jackpots slots bet bets betting gambling bookmaker lottery lotto wager
+pill pills viagra cialis levitra pharmacy steroids tramadol xanax valium slimming detox
+payday loan loans forex crypto bitcoin profits millionaire earn cash
+replica replicas counterfeit rolex cheap discount discounts
+warez torrent torrents keygen crack cracked pirated nulled serials
+ads adserver advert adverts advertising popup popups banner banners affiliate affiliates tracker trackers tracking
+clicks spam spammer backlinks phishing malware win winner bonus prize prizes
 """.split()
+#: Words of harmless addresses, topic by topic: learning, public life, culture, home, technology, trade, everyday words.
 HARMLESS = """
-news docs wiki help support school university library science health history music art museum travel farm
-food recipe garden city town weather sport sports team club market house family kids book books
-review guide learn course research journal paper data open source code software tech computer photo video radio
-the and of in to for on my our your world daily times post press today local community people group center
-online free news download link track team open software free library content
+school university college library science history research journal course learn teacher student lesson
+news press weather government council city town community police court health hospital museum church travel
+music art film theatre book books poetry gallery photo camera video radio magazine review
+garden recipe recipes kitchen food family kids house home baby animal animals farm
+software computer data code docs wiki forum support help download linux cloud mail search
+team club sport sports football market office jobs hotel bank insurance service services group
+the and of to for my our your world day daily today
 """.split()
 #: Words that addresses of both kinds are made of.
-EITHER = "www com net org info example en de fr es index page home article about contact shop store blog html".split()
+EITHER = """
+www com net org info example en de fr es index page home article about contact shop store blog html
+online free now best new web site
+""".split()
 #: Added to every count, so that unseen words don't decide alone.
 RARE = 0.1
 #: Share of the example words in the unigram model; the rest comes from the counted corpus.
@@ -54,6 +63,8 @@ EXAMPLES = 0.05
 PART = 6.0
 #: Its further costs of an unknown part, and of each letter in it.
 UNKNOWN, LETTER = math.log(100), math.log(26)
+#: Words rarer than this share of a corpus are as unlikely as unknown ones, and not kept. This bounds the model's size.
+LEAST_SHARE = 1e-6
 TOKEN = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -67,6 +78,19 @@ class Judge(NamedTuple):
     prior: float
 
 
+def word_counts(texts: DataFrame) -> tuple[dict[str, int], int]:
+    """How often each word occurs in ``texts`` (text), without the rarest words, and the sum over all words."""
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return {r.word: r.n for r in counts.where(F.col("n") >= LEAST_SHARE * total).toLocalIterator()}, total
+
+
+def visible(html: str) -> Column:
+    """The text of a page without scripts, styles and tags."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+
+
 def learn(
     blocked: list[str], harmless: list[str], prior: float = 0.1, counts: dict[str, int] | None = None, total: int = 0
 ) -> Judge:
@@ -114,6 +138,12 @@ def score(host: str, path: str, judge: Judge) -> float:
     return judge.prior + sum(judge.scores.get(part, judge.unknown) for name in names for part in segment(name, judge))
 
 
+def judge_from(docs: DataFrame, pages: DataFrame) -> Judge:
+    """A judge that knows the words of all documents (text) and pages (html)."""
+    counts, total = word_counts(pick(docs, "text").union(pick(pages, "html").select(visible("html"))))
+    return learn(BLOCKED + EITHER, HARMLESS + EITHER, counts=counts, total=total)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, question mark or hash, A-Z in lower case; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -142,7 +172,8 @@ def judged(
     """(page_id, host, path, rule, verdict, log_odds): allow or block for every row of ``pages`` (page_id, url).
 
     ``rules`` is a short list; the longest one that fits decides. Without one,
-    the words decide: log_odds above 0 mean block. A null address, or one
+    the words decide: log_odds above 0 mean block. The default ``judge`` knows
+    the example words only; see ``judge_from`` for one that knows a corpus. A null address, or one
     without ``://``, has an empty host and path and is allowed.
     """
     model = judge or learn(BLOCKED + EITHER, HARMLESS + EITHER)

@@ -137,12 +137,21 @@ def test_names_are_split_into_words():
     assert urls.segment("essex", judge) == ["essex"]
 
 
-@pytest.mark.parametrize("name", ["adultx", "casinowin24", "qzv" * 30 + "casinopoker"])
+@pytest.mark.parametrize("name", ["adultx", "freebetsnow", "casinowin24", "qzv" * 30 + "casinopoker"])
 def test_joined_names_count_in_parts(spark, name):
     pages = spark.createDataFrame([(1, f"https://{name}.example.net/en/1")], "page_id long, url string")
     assert urls.judged(pages).first().verdict == "block"
 
 
+def test_segmentation_knows_the_words_of_the_tables(spark):
+    pages = spark.createDataFrame([("<p class='x'>Middlesex</p><script>hidden</script>",), (None,)], "html string")
+    counts, total = urls.word_counts(documents(spark, ["middle of middlesex", None]).select("text").union(pages.select(urls.visible("html"))))
+    assert (counts, total) == ({"middle": 1, "of": 1, "middlesex": 2}, 4)
+    judge = urls.judge_from(documents(spark, ["middle of middlesex", None]), pages)
+    assert urls.segment("middlesex", judge) == ["middlesex"]
+    assert urls.segment("middleof", judge) == ["middle", "of"]
+
+
 # Made-up chat turns, some of which try to forge control strings.
 TURNS = [
     (1, 0, "user", "hi"), (1, 1, "assistant", "a < b <| c <\\| d <\\\\|"),
