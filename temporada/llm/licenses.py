@@ -3,16 +3,13 @@
 Lines and paragraphs are normalised to lower-case words and compared with each
 template by the Dice coefficient of their sets of word pairs. A coefficient of
 ``t`` is impossible if one set is more than ``(2 - t) / t`` times as large as
-the other, so most texts meet few templates or none. Texts without any of the
-words that a notice needs are not compared at all. Everything is built from
+the other, so most texts meet few templates or none. Everything is built from
 Spark SQL functions.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +57,6 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
-#: A notice holds at least one of these strings, in any case.
-SIGNS = ("licen", "permi", "copyright")
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -82,7 +77,7 @@ def _best(pairs: Column, templates: tuple[tuple[str, str], ...], least: float) -
 def licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """(doc_id, licence, similarity, licences): the licence notices in every document (doc_id, text).
 
-    A notice is a line or paragraph that holds one of SIGNS and resembles a template.
+    A notice is a line or paragraph that resembles a template.
 
     ``licences`` lists all licences found, by name; ``licence`` is the one
     with the most similar notice (of equals, the last by name). Documents
@@ -91,10 +86,9 @@ def licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES
     """
     sizes = [len(pairs_of(t)) for _, t in templates]
     low, high = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-    signed = lambda t: reduce(or_, [F.lower(t).contains(sign) for sign in SIGNS])
     units = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
     rows = pick(docs, "doc_id", "text")
-    rows = rows.select("doc_id", F.when(signed(F.col("text")), F.filter(units, signed)).otherwise(F.array()).alias("units"))
+    rows = rows.select("doc_id", F.coalesce(units, F.array()).alias("units"))
     parts = F.transform("units", lambda u: F.filter(F.split(F.lower(u), NOT_WORDS), lambda w: w != ""))
     # A set of n pairs needs more than n words; far longer ones could repeat pairs, so only short units are dropped here.
     rows = rows.select("doc_id", F.filter(parts, lambda w: F.size(w) > low).alias("words"))

@@ -78,11 +78,10 @@ def test_licences_match_the_dice_coefficient(spark):
     def expected(text):
         best = []
         for unit in {*(text or "").split("\n"), *re.split(r"\n\s*\n", text or "")}:
-            if any(s in unit.lower() for s in licenses.SIGNS):
-                a = licenses.pairs_of(unit)
-                for name, template in licenses.TEMPLATES:
-                    b = licenses.pairs_of(template)
-                    best.append((2 * len(a & b) / (len(a) + len(b)), name))
+            a = licenses.pairs_of(unit)
+            for name, template in licenses.TEMPLATES:
+                b = licenses.pairs_of(template)
+                best.append((2 * len(a & b) / (len(a) + len(b)), name))
         top = max(best, default=(0, None))
         return top[1] if top[0] >= 0.8 else None
 
@@ -91,6 +90,17 @@ def test_licences_match_the_dice_coefficient(spark):
     assert [r.licence for r in rows].count("MIT") == 2
 
 
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("Available under CC BY 4.0.", "CC-BY-4.0"),
+        (dict(licenses.TEMPLATES)["BSD"].replace("permitted", "allowed"), "BSD"),
+    ],
+)
+def test_notices_are_found(spark, text, licence):
+    assert licenses.licences(documents(spark, [text])).first().licence == licence
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults stand for toxic text
     text = lambda i: " ".join(f"word{(i * 13 + k * k) % 211}" for k in range(30)) + (" you zorgle" if i % 4 == 0 else "") + (" and blarfing" if i % 8 == 0 else "")
