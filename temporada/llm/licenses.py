@@ -1,15 +1,20 @@
-"""Finding licence notices in texts by comparing them with templates.
+"""Finding licence notices in texts by comparing their passages with templates.
 
-Lines and paragraphs are normalised to lower-case words and compared with each
-template by the Dice coefficient of their sets of word pairs. A coefficient of
-``t`` is impossible if one set is more than ``(2 - t) / t`` times as large as
-the other, so most texts meet few templates or none. Everything is built from
-Spark SQL functions.
+Texts are normalised to lower-case words. A passage is compared with a template
+by the Dice coefficient of their sets of word pairs. Line ends don't matter, so
+notices are found inside longer lines, in wrapped text and in comment blocks.
+
+For a coefficient of ``t`` a passage needs ``t / (2 - t)`` of the template's
+word pairs. So it has at least one of any choice of pairs that is larger than
+the rest: texts without the most telling ones are not compared. Everything is
+built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +62,8 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
+#: Words too common to tell a notice from other texts.
+PLAIN = frozenset("a an and any as at be by for from in is it may not of on or that the this to under with you".split())
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -66,34 +73,87 @@ def pairs_of(text: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(found, found[1:])}
 
 
-def _best(pairs: Column, templates: tuple[tuple[str, str], ...], least: float) -> Column:
-    """The most similar template of one set of word pairs, or null."""
-    rows = [F.struct(F.lit(n).alias("licence"), F.array(*map(F.lit, sorted(pairs_of(t)))).alias("pairs")) for n, t in templates]
-    near = F.filter(F.array(*rows), lambda t: F.size(t["pairs"]).between(F.size(pairs) * (least / (2 - least)), F.size(pairs) * ((2 - least) / least)))
-    dice = lambda t: 2.0 * F.size(F.array_intersect(t["pairs"], pairs)) / (F.size(t["pairs"]) + F.size(pairs))
-    return F.array_max(F.transform(near, lambda t: F.struct(dice(t).alias("similarity"), t["licence"].alias("licence"))))
+class Notice(NamedTuple):
+    """A template, with what a passage needs to resemble it."""
+
+    licence: str
+    pairs: list[str]
+    #: Every passage that is similar enough has one of these pairs, ...
+    telling: list[str]
+    #: ... at least so many pairs of the template, and is at most so many pairs long.
+    shared: int
+    longest: int
+
+
+def _weight(word: str) -> int:
+    return 0 if word in PLAIN or word.isdigit() else len(word)
+
+
+def notice(licence: str, text: str, least: float) -> Notice:
+    """What a passage needs for a Dice coefficient of ``least`` with a template."""
+    pairs = sorted(pairs_of(text), key=lambda p: (-max(map(_weight, p.split())), p))
+    shared = max(1, math.ceil(len(pairs) * least / (2 - least) - 1e-9))
+    return Notice(licence, pairs, pairs[: len(pairs) - shared + 1], shared, math.floor(len(pairs) * (2 - least) / least + 1e-9))
+
+
+def _array(values: list[str]) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def _similar(notice: Column, pairs: Column, least: float) -> Column:
+    """The passages that resemble ``notice``: for each pair they can start with, the most similar one.
+
+    A passage is best cut where it has a pair of the template, so only those places count as start and end.
+    """
+    places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: F.array_contains(notice["pairs"], F.get(pairs, i)))
+
+    def passage(start: Column, end: Column) -> Column:
+        found = F.array_distinct(F.slice(pairs, start + 1, end - start + 1))
+        dice = lambda p: 2.0 * F.size(F.array_intersect(notice["pairs"], p)) / (F.size(notice["pairs"]) + F.size(p))
+        rated = lambda p: F.struct(dice(p).alias("similarity"), notice["licence"].alias("licence"), start.alias("start"), end.alias("end"))
+        return F.transform(F.array(found), rated)[0]
+
+    def best(at: Column) -> Column:
+        near = lambda i, j: F.get(at, j) - F.get(at, i) < notice["longest"]
+        nearest_end = lambda i: i + notice["shared"] - 1
+        starts = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: near(i, nearest_end(i)))
+        ends = lambda i: F.filter(F.sequence(nearest_end(i), F.least(i + notice["longest"], F.size(at)) - 1), lambda j: near(i, j))
+        return F.transform(starts, lambda i: F.array_max(F.transform(ends(i), lambda j: passage(F.get(at, i), F.get(at, j)))))
+
+    return F.filter(F.flatten(F.transform(F.array(places), best)), lambda p: p["similarity"] >= least)
+
+
+def _apart(found: Column) -> Column:
+    """Of passages that overlap, only the most similar one (of equals, the last by name)."""
+    ranked = F.sort_array(found, asc=False)
+    overlap = lambda p, q: (p["start"] <= q["end"]) & (q["start"] <= p["end"])
+    add = lambda kept, p: F.when(F.exists(kept, lambda q: overlap(p, q)), kept).otherwise(F.concat(kept, F.array(p)))
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
 
 
 def licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """(doc_id, licence, similarity, licences): the licence notices in every document (doc_id, text).
 
-    A notice is a line or paragraph that resembles a template.
+    A notice is a passage that resembles a template and no other one more. It
+    has at most ``(2 - least) / least`` times as many words as the template.
 
     ``licences`` lists all licences found, by name; ``licence`` is the one
     with the most similar notice (of equals, the last by name). Documents
     without a notice of similarity ``least`` or more, null texts among them,
     have nulls and an empty list.
     """
-    sizes = [len(pairs_of(t)) for _, t in templates]
-    low, high = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-    units = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
+    notices = [notice(name, text, least) for name, text in templates]
+    telling = sorted({p for n in notices for p in n.telling})
+    signs = sorted({max(p.split(), key=_weight) for p in telling})
     rows = pick(docs, "doc_id", "text")
-    rows = rows.select("doc_id", F.coalesce(units, F.array()).alias("units"))
-    parts = F.transform("units", lambda u: F.filter(F.split(F.lower(u), NOT_WORDS), lambda w: w != ""))
-    # A set of n pairs needs more than n words; far longer ones could repeat pairs, so only short units are dropped here.
-    rows = rows.select("doc_id", F.filter(parts, lambda w: F.size(w) > low).alias("words"))
-    pairs = lambda ws: F.array_distinct(F.zip_with(F.slice(ws, F.lit(1), F.size(ws) - 1), F.slice(ws, F.lit(2), F.size(ws)), lambda a, b: F.concat_ws(" ", a, b)))
-    rows = rows.select("doc_id", F.filter(F.transform("words", pairs), lambda p: F.size(p).between(low, high)).alias("pairs"))
-    rows = rows.select("doc_id", F.filter(F.transform("pairs", lambda p: _best(p, templates, least)), lambda b: b["similarity"] >= least).alias("found"))
+    rows = rows.select("doc_id", F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), NOT_WORDS), "").alias("words"))
+    joined = F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    rows = rows.select("doc_id", F.when(F.arrays_overlap("words", _array(signs)) & (F.size("words") > 1), joined).otherwise(F.array()).alias("pairs"))
+    rows = rows.select("doc_id", "pairs", F.array_intersect("pairs", _array(telling)).alias("told"))
+    known = F.array(*[F.struct(*[(_array(v) if isinstance(v, list) else F.lit(v)).alias(k) for k, v in n._asdict().items()]) for n in notices])
+    near = F.filter(known, lambda n: F.arrays_overlap(n["telling"], F.col("told")))
+    similar = F.flatten(F.transform(near, lambda n: _similar(n, F.col("pairs"), least)))
+    rows = rows.select("doc_id", similar.alias("similar"))
+    rows = rows.select("doc_id", _apart(F.col("similar")).alias("found"))
     top = F.array_max("found")
     return rows.select("doc_id", top["licence"].alias("licence"), top["similarity"].alias("similarity"), F.array_sort(F.array_distinct("found.licence")).alias("licences"))

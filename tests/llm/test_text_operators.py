@@ -76,12 +76,15 @@ def test_licences_match_the_dice_coefficient(spark):
     ]
 
     def expected(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
         best = []
-        for unit in {*(text or "").split("\n"), *re.split(r"\n\s*\n", text or "")}:
-            a = licenses.pairs_of(unit)
-            for name, template in licenses.TEMPLATES:
-                b = licenses.pairs_of(template)
-                best.append((2 * len(a & b) / (len(a) + len(b)), name))
+        for name, template in licenses.TEMPLATES:
+            b = licenses.pairs_of(template)
+            for start in range(len(pairs)):
+                for end in range(start + 1, min(len(pairs), start + int(1.5 * len(b))) + 1):
+                    a = set(pairs[start:end])
+                    best.append((2 * len(a & b) / (len(a) + len(b)), name))
         top = max(best, default=(0, None))
         return top[1] if top[0] >= 0.8 else None
 
@@ -95,6 +98,8 @@ def test_licences_match_the_dice_coefficient(spark):
     [
         ("Available under CC BY 4.0.", "CC-BY-4.0"),
         (dict(licenses.TEMPLATES)["BSD"].replace("permitted", "allowed"), "BSD"),
+        ("Copyright 2024 Jane Doe. Released under the MIT License. All rights reserved.", "MIT"),
+        ("x = 1\n#\n# " + dict(licenses.TEMPLATES)["ISC"].replace("and/or", "and/or\n#\n#") + "\n#\nimport y", "ISC"),
     ],
 )
 def test_notices_are_found(spark, text, licence):
