@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 
 from temporada.llm.shared import pick
 
+#: How the GNU licences are applied to a file: to a program or library, which licence, and its version.
+GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
 #: Notices and first clauses of common public licences.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -50,11 +55,20 @@ TEMPLATES = (
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-2.0", GNU_HEADER.format("program", "General", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", "General", "3")),
+    ("LGPL-2.0", GNU_HEADER.format("library", "Library General", "2")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser General", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", "Lesser General", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero General", "3")),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -83,6 +97,8 @@ class Notice(NamedTuple):
     #: ... at least so many pairs of the template, and is at most so many pairs long.
     shared: int
     longest: int
+    #: A passage needs all numbers of the template, as licences can differ only in their version.
+    numbers: list[str]
 
 
 def _weight(word: str) -> int:
@@ -93,11 +109,13 @@ def notice(licence: str, text: str, least: float) -> Notice:
     """What a passage needs for a Dice coefficient of ``least`` with a template."""
     pairs = sorted(pairs_of(text), key=lambda p: (-max(map(_weight, p.split())), p))
     shared = max(1, math.ceil(len(pairs) * least / (2 - least) - 1e-9))
-    return Notice(licence, pairs, pairs[: len(pairs) - shared + 1], shared, math.floor(len(pairs) * (2 - least) / least + 1e-9))
+    longest = math.floor(len(pairs) * (2 - least) / least + 1e-9)
+    numbers = sorted({w for p in pairs for w in p.split() if w.isdigit()})
+    return Notice(licence, pairs, pairs[: len(pairs) - shared + 1], shared, longest, numbers)
 
 
 def _array(values: list[str]) -> Column:
-    return F.array(*map(F.lit, values))
+    return F.array(*map(F.lit, values)).cast("array<string>")
 
 
 def _similar(notice: Column, pairs: Column, least: float) -> Column:
@@ -109,9 +127,10 @@ def _similar(notice: Column, pairs: Column, least: float) -> Column:
 
     def passage(start: Column, end: Column) -> Column:
         found = F.array_distinct(F.slice(pairs, start + 1, end - start + 1))
+        numbered = lambda p: F.forall(notice["numbers"], lambda n: F.array_contains(F.split(F.array_join(p, " "), " "), n))
         dice = lambda p: 2.0 * F.size(F.array_intersect(notice["pairs"], p)) / (F.size(notice["pairs"]) + F.size(p))
         rated = lambda p: F.struct(dice(p).alias("similarity"), notice["licence"].alias("licence"), start.alias("start"), end.alias("end"))
-        return F.transform(F.array(found), rated)[0]
+        return F.transform(F.array(found), lambda p: F.when(numbered(p), rated(p)))[0]
 
     def best(at: Column) -> Column:
         near = lambda i, j: F.get(at, j) - F.get(at, i) < notice["longest"]

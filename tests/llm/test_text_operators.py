@@ -84,7 +84,8 @@ def test_licences_match_the_dice_coefficient(spark):
             for start in range(len(pairs)):
                 for end in range(start + 1, min(len(pairs), start + int(1.5 * len(b))) + 1):
                     a = set(pairs[start:end])
-                    best.append((2 * len(a & b) / (len(a) + len(b)), name))
+                    if {*re.findall(r"\b\d+\b", " ".join(b))} <= {*" ".join(a).split()}:
+                        best.append((2 * len(a & b) / (len(a) + len(b)), name))
         top = max(best, default=(0, None))
         return top[1] if top[0] >= 0.8 else None
 
@@ -106,6 +107,26 @@ def test_notices_are_found(spark, text, licence):
     assert licenses.licences(documents(spark, [text])).first().licence == licence
 
 
+def test_related_licences_are_told_apart(spark):
+    # headers as they stand in source files
+    header = (
+        "This %s is free software; you can redistribute it and/or\n * modify it under the terms of the GNU %s Public\n * License "
+        "as published by the Free Software Foundation; either\n * version %s of the License, or (at your option) any later version."
+    )
+    texts = {
+        header % ("program", "General", "2"): ["GPL-2.0"],
+        header % ("program", "General", "3"): ["GPL-3.0"],
+        header % ("program", "General", "1"): [],
+        header % ("library", "Lesser General", "2.1"): ["LGPL-2.1"],
+        header % ("program", "Affero General", "3"): ["AGPL-3.0"],
+        "Subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "you can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Licensed under the GNU General Public License, version 2. Released under the MIT License.": ["GPL-2.0", "MIT"],
+    }
+    rows = licenses.licences(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == list(texts.values())
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up insults stand for toxic text
     text = lambda i: " ".join(f"word{(i * 13 + k * k) % 211}" for k in range(30)) + (" you zorgle" if i % 4 == 0 else "") + (" and blarfing" if i % 8 == 0 else "")
