@@ -5,6 +5,9 @@ A pair of centroids names a cell. A query visits cells in the order of the
 summed distance of its halves to the two centroids, found with a heap, until
 the cells hold the wanted share of all vectors. The vectors in the visited
 cells are ranked by their exact inner product.
+
+So that the distance follows the inner product, each half has one coordinate
+more, which makes all stored halves equally long and is 0 in queries.
 """
 
 from __future__ import annotations
@@ -53,6 +56,11 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances(x, centres).argmin(axis=1)
 
 
+def level(x: np.ndarray, longest: float) -> np.ndarray:
+    """``x`` with one coordinate more, which gives every row the squared length ``longest``."""
+    return np.column_stack([x, np.sqrt(np.maximum(longest - (x**2).sum(axis=1), 0))])
+
+
 def visit(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: int) -> np.ndarray:
     """Flags of the cells visited, by summed distance, until they hold ``wanted`` vectors.
 
@@ -169,13 +177,16 @@ def neighbours(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     x = _matrix(sample["vector"])
     half = (x.shape[1] + 1) // 2
-    first, second = fit_centroids(x[:, :half], CENTROIDS), fit_centroids(x[:, half:], CENTROIDS)
+    squares = lambda start: F.aggregate(F.slice("vector", start, half), F.lit(0.0), lambda total, v: total + v * v)
+    longest = entries.agg(F.max(squares(1)), F.max(squares(half + 1))).first()
+    first, second = fit_centroids(level(x[:, :half], longest[0]), CENTROIDS), fit_centroids(level(x[:, half:], longest[1]), CENTROIDS)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 x = _matrix(batch["vector"])
-                yield batch.assign(cell=nearest(x[:, :half], first) * len(second) + nearest(x[:, half:], second))
+                a, b = level(x[:, :half], longest[0]), level(x[:, half:], longest[1])
+                yield batch.assign(cell=nearest(a, first) * len(second) + nearest(b, second))
 
     indexed = stored(entries.mapInPandas(assign, "vec_id long, vector array<double>, cell int"))
     held = np.zeros(len(first) * len(second), dtype=np.int64)
@@ -190,7 +201,8 @@ def neighbours(
         for batch in batches:
             if len(batch):
                 x = _matrix(batch["vector"])
-                d1, d2 = distances(x[:, :half], first), distances(x[:, half:], second)
+                zero = np.zeros(len(x))
+                d1, d2 = distances(np.column_stack([x[:, :half], zero]), first), distances(np.column_stack([x[:, half:], zero]), second)
                 cells = [visit(a, b, held.reshape(len(first), -1), wanted) for a, b in zip(d1, d2)]
                 needed = [np.unique(np.concatenate([np.arange(start[c], start[c] + parts[c]) for c in np.flatnonzero(v & (held > 0))])) for v in cells]
                 yield pd.DataFrame({"query_id": batch["vec_id"], "vector": batch["vector"], "visited": [np.packbits(v).tobytes() for v in cells], "blocks": needed})

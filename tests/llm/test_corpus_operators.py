@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from temporada.llm import jobs, mixing, neighbours, packing, simhash, warc
@@ -132,6 +133,20 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert neighbours.neighbours(table.limit(0)).count() == 0
 
 
+def test_much_longer_vectors_are_found(spark):
+    random_numbers = np.random.default_rng(6)
+    x = random_numbers.normal(size=(3000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[random_numbers.random(3000) < 0.05] *= 20
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in neighbours.neighbours(table).groupBy("query_id").agg(F.collect_list("vec_id").alias("near")).collect():
+        scores = x @ x[r.query_id]
+        scores[r.query_id] = -np.inf
+        hits += len({*r.near} & {*np.argsort(-scores)[:20].tolist()})
+    assert hits >= 0.9 * 20 * 150
+
+
 def test_encoder_gives_the_tokenizers_ids():
     path = jobs.tokenizer_file()
     encoder, tokenizer = packing.Encoder(path), Tokenizer.from_file(path)
