@@ -3,7 +3,8 @@
 Every record is a gzip member of its own. The reader checks each record
 (compression checksum, header, length, digests). After a failed check it
 searches for the next gzip member or version line that passes, goes on from
-there, and reports the bytes in between as a gap.
+there, and reports the bytes in between as a gap. Inside a gzip member, too, it
+goes on with the next sound record, even if the compression breaks part-way.
 """
 
 from __future__ import annotations
@@ -104,7 +105,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, at_least: int = 0)
 
 
 class Found(NamedTuple):
-    """A record, or a gap between records (then ``gap`` says which check failed)."""
+    """A record, or a gap between records (then ``gap`` says which check failed).
+
+    What lies inside a gzip member, records and gaps, has the place of the member.
+    """
 
     offset: int
     length: int
@@ -142,46 +146,79 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     return block_end + 4, headers, payload
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str], bytes]]]:
-    """The end of the gzip member at ``at`` and its records."""
+def _unpack(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """The end of the gzip member at ``at``, what it holds up to its first damage, and what is wrong with it."""
     unzip, parts, end = zlib.decompressobj(31), [], at
     try:
         while end < len(data) and not unzip.eof:
             parts.append(unzip.decompress(data[end : end + STEP]))
             end = min(end + STEP, len(data))
-    except zlib.error as error:
-        raise ValueError("damaged gzip member") from error
-    if not unzip.eof:
-        raise ValueError("gzip member cut off")
-    inside, records, place = b"".join(parts), [], 0
+    except zlib.error:
+        # The failed step gave nothing back. Byte by byte it gives all that precedes the damage.
+        unzip = zlib.decompressobj(31)
+        for start in range(at, end, STEP):
+            unzip.decompress(data[start : start + STEP])
+        try:
+            while True:
+                parts.append(unzip.decompress(data[end : end + 1]))
+                end += 1
+        except zlib.error:
+            return end, b"".join(parts), "damaged gzip member"
+    return end - len(unzip.unused_data), b"".join(parts), None if unzip.eof else "gzip member cut off"
+
+
+def _member(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str], bytes]], str | None, bool]:
+    """The end of the gzip member at ``at``, its sound records, the first check that failed, and whether the end is certain."""
+    end, inside, damage = _unpack(data, at)
+    records, place, why, seen = [], 0, None, set()
     while place < len(inside):
-        place, headers, payload = _record(inside, place)
-        records.append((headers, payload))
-    return end - len(unzip.unused_data), records
+        try:
+            start, (place, headers, payload) = place, _record(inside, place)
+            # Damaged compression can repeat what precedes it, whole records included.
+            same = hashlib.sha1(inside[start:place]).digest() if damage else None
+            if same is None or same not in seen:
+                records.append((headers, payload))
+            seen.add(same)
+        except ValueError as error:
+            why = why or str(error)
+            following = VERSION.search(inside, place + 1)
+            place = following.start() if following else len(inside)
+    if damage == "damaged gzip member" and not why and len(records) == 1:
+        records = []  # the damage is in the only record's header, which has no digest
+    return end, records, damage or why, not damage
 
 
 def salvage(data: bytes) -> Iterator[Found]:
     """All sound records of an archive in their order, and the gaps between them."""
-    at, gap, why = 0, -1, ""
+    at, gap, why, unpacked = 0, -1, "", 0
     while at < len(data):
-        try:
-            if data.startswith(b"\x1f\x8b", at):
-                end, records = _member(data, at)
-            else:
+        failed, certain = None, True
+        if data.startswith(b"\x1f\x8b", at):
+            end, records, failed, certain = _member(data, at)
+        else:
+            try:
                 end, *one = _record(data, at)
                 records = [tuple(one)]
-        except ValueError as error:
-            if gap < 0:
-                gap, why = at, str(error)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
+            except ValueError as error:
+                end, records, failed, certain = at, [], str(error), False
         if gap >= 0 and records:
             yield Found(gap, at - gap, why, {}, b"")
             gap = -1
         for headers, payload in records:
             yield Found(at, end - at, None, headers, payload)
-        at = end
+        if failed and gap < 0:
+            gap, why = at, failed
+        if certain:
+            if failed and records:
+                yield Found(gap, end - gap, why, {}, b"")
+                gap = -1
+            at = end
+            continue
+        if records:
+            unpacked = end
+        # Version lines in a member whose records were found are these records again, stored without compression.
+        starts = (m.start() for m in START.finditer(data, at + 1) if m.start() >= unpacked or m[0][:1] == b"\x1f")
+        at = next(starts, len(data))
     if gap >= 0:
         yield Found(gap, len(data) - gap, why, {}, b"")
 
@@ -196,7 +233,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """Every record of the archives in ``folder``, plain or compressed, and every gap.
 
     Rows with a ``gap`` stand for quarantined bytes: which archive, from which
-    offset, how many, and the check that failed. They are also logged. A
+    offset, how many, and the check that failed. They are also logged. A gap
+    inside a gzip member has the member's offset and length, as its records do. A
     revisit has no payload, but the size and digest of the one it refers to.
     Without ``payloads`` that column is null. Each archive is read by one
     task and held in memory.

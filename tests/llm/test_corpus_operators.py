@@ -200,3 +200,27 @@ def test_damaged_archives_are_salvaged(compressed):
     start = len(parts[0]) + 4 + len(parts[1])
     assert gaps == [(len(parts[0]), 4), (start, len(hurt)), (len(data) - len(parts[5]) + 30, len(parts[5]) - 30)]
     assert sum(x.length for x in found) == len(data)
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("damage", ["record", "compression", "end"])
+def test_sound_records_of_a_damaged_member_are_kept(level, damage):
+    # deliberately corrupted bytes
+    records = [warc.record(i, "u", os.urandom(20_000), None, "2026-01-01T00:00:00Z") for i in range(6)]
+    after = gzip.compress(warc.record(6, "u", b"x", None, "2026-01-01T00:00:00Z"))
+    if damage == "record":
+        records[2] = records[2].replace(b"Content-Length", b"Content-Width")
+    member = gzip.compress(b"".join(records), level)
+    if damage == "compression":
+        member = member[:70_000] + b"\xff" * 2000 + member[72_000:]
+    if damage == "end":
+        member, after = member[:70_000], b""
+    found = list(warc.salvage(member + after))
+    sound = [int(x.headers["warc-record-id"][10:-1]) for x in found if not x.gap]
+    assert len(sound) == len({*sound})
+    if damage == "record":
+        assert sound == [0, 1, 3, 4, 5, 6]
+        assert [(x.offset, x.length) for x in found if x.gap] == [(0, len(member))]
+    else:
+        assert sound[:3] == [0, 1, 2] and 3 not in sound and (6 in sound) == (damage == "compression")
+        assert [x.offset for x in found if x.gap] == [0]
