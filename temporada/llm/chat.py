@@ -1,9 +1,9 @@
 """Formatting conversations for training: roles checked, turns marked, losses flagged.
 
 A declarative template says which role may follow which, what stands around
-each turn and which roles are trained on. The result of each conversation is
-a list of text segments, each with a flag for the loss. Everything is built
-from Spark SQL functions.
+each turn and which roles are trained on. The result is one row for each text
+segment, with a flag for the loss, so a conversation can have any length.
+Everything is built from Spark SQL functions.
 
 Control strings all start with ``<|``. Inside texts that sequence is broken
 up by a backslash, which can be undone exactly, so no text can end its turn
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from temporada.llm.shared import pick
 
@@ -56,39 +57,35 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def valid_order(roles: Column, template: Template = CHAT) -> Column:
-    """Whether the finite-state machine of ``template`` accepts the roles, from the first to the last."""
-    moves = [F.lit(f"{state}>{role}") for state, nexts in template.follows for role in nexts]
-    step = lambda state, role: F.when(F.array_contains(F.array(*moves), F.concat(state, F.lit(">"), role)), role).otherwise("")
-    last = F.aggregate(roles, F.lit("start"), step)
-    return last.isin(*template.ends)
-
-
 def formatted(conversations: DataFrame, template: Template = CHAT) -> DataFrame:
-    """(conv_id, valid, segments): every conversation (conv_id, turn, role, text) as text segments.
-
-    ``segments`` is an array of (text, loss); joined, the texts are the
-    formatted conversation, and those with a loss are the trained roles'
-    texts. ``valid`` is false where roles follow each other wrongly; such
-    conversations are formatted all the same. A null role or text is an empty
-    one. Turns with equal numbers are ordered by role and text, a null number
-    comes first, and repeated rows are repeated turns.
+    """(conv_id, place, part, text, loss, valid): the text segments of every conversation (conv_id, turn, role, text).
+
+    Joined in the order of ``place`` (the turn's, from 1) and ``part`` (0 to
+    2), the texts are the formatted conversation; those with a loss are the
+    trained roles' texts. ``valid`` is false for turns whose role may not
+    follow the one before, or may not be the last; such conversations are
+    formatted all the same. A null role or text is an empty one. Turns with
+    equal numbers are ordered by role and text, a null number comes first, and
+    repeated rows are repeated turns.
     """
-    rows = pick(conversations, "conv_id", "turn", "role", "text")
-    filled = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(filled)).alias("turns"))
+    rows = pick(conversations, "conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    moves = [F.lit(f"{state}>{role}") for state, nexts in template.follows for role in nexts]
+    move = F.concat(F.lag("role", 1, "start").over(order), F.lit(">"), F.col("role"))
+    may_end = F.lead("role").over(order).isNotNull() | F.col("role").isin(*template.ends)
+    turns = rows.select(
+        "conv_id", F.row_number().over(order).alias("place"), "role", "text",
+        (F.array_contains(F.array(*moves), move) & may_end).alias("valid"),
+    )
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
-    no, role_name = F.lit(False), lambda role: F.regexp_replace(escaped(role), "\n", BREAK)
-    parts = lambda t: F.array(
-        segment(F.concat(F.lit(template.opens), role_name(t["role"]), F.lit(template.after_role)), no),
-        segment(escaped(t["text"]), t["role"].isin(*template.trained)),
+    no, role_name = F.lit(False), F.regexp_replace(escaped(F.col("role")), "\n", BREAK)
+    parts = F.array(
+        segment(F.concat(F.lit(template.opens), role_name, F.lit(template.after_role)), no),
+        segment(escaped(F.col("text")), F.col("role").isin(*template.trained)),
         segment(F.lit(template.closes), no),
     )
-    return turns.select(
-        "conv_id",
-        valid_order(F.col("turns.role"), template).alias("valid"),
-        F.flatten(F.transform("turns", parts)).alias("segments"),
-    )
+    segments = turns.select("conv_id", "place", F.posexplode(parts).alias("part", "segment"), "valid")
+    return segments.select("conv_id", "place", "part", "segment.text", "segment.loss", "valid")
 
 
 def parsed(text: Column, template: Template = CHAT) -> Column:
@@ -111,9 +108,13 @@ def digests(conversations: DataFrame, template: Template = CHAT) -> DataFrame:
 
     Returns conv_id, n_turns, turns_sha256 (role, line break, text and line
     break of each turn), loss_chars and loss_sha256 (the trained texts one
-    after the other), formatted_chars and valid.
+    after the other), formatted_chars and valid. A digest over a whole
+    conversation needs all of it in one row, which Spark limits to 2 GB.
     """
-    done = formatted(conversations, template)
+    segment = F.struct("place", "part", "text", "loss")
+    done = formatted(conversations, template).groupBy("conv_id").agg(
+        F.bool_and("valid").alias("valid"), F.sort_array(F.collect_list(segment)).alias("segments")
+    )
     text = F.array_join(F.col("segments.text"), "")
     loss = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescaped(s["text"]))
     done = done.select("conv_id", "valid", text.alias("formatted"), F.array_join(loss, "").alias("trained"))

@@ -210,3 +210,13 @@ def test_conversations_can_be_read_back(spark):
         assert (row.loss_chars, row.loss_sha256) == (len(trained), digest(trained))
     assert [found[i].valid for i in (1, 2, 3, 4)] == [True, False, False, True]
     assert chat.digests(rows.limit(0)).count() == 0
+
+
+def test_segments_are_rows(spark):
+    rows = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
+    found = chat.formatted(rows).where("conv_id = 4").orderBy("place", "part").collect()
+    assert "".join(r.text for r in found) == "".join(
+        f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in (("system", "s"), ("user", "first"), ("assistant", "second"))
+    )
+    assert [r.text for r in found if r.loss] == ["second"]
+    assert all(r.valid for r in found)
