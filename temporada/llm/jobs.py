@@ -2,7 +2,8 @@
 
 The tables are Parquet: ``documents`` (doc_id, text, source), ``labels``
 (doc_id, quality, toxic), ``pages`` (page_id, url, html), ``embeddings``
-(vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
+(vec_id, embedding), ``conversations`` (conv_id, turn, role, text) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from temporada.llm import chat, licenses, mixing, neighbours, packing, quality, simhash, toxicity, urls, warc
+from temporada.llm import chat, contamination, licenses, mixing, neighbours, packing, phrases, quality, simhash, toxicity, urls, warc
 from temporada.llm.shared import pick, shared_folder
 
 #: The labelled kinds of unwanted text, in the order of the classifier chain.
@@ -88,3 +89,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing.packed_documents(read(spark, folder, "documents"), tokenizer_file())
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items."""
+    return contamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.collocations(read(spark, folder, "documents"))
