@@ -42,15 +42,18 @@ def words(text: Column) -> Column:
 
 
 def _runs(of: Column, size: int) -> Column:
-    """All runs of ``size`` words as texts; none if there are fewer words."""
-    last = F.size(of) - size
-    run = lambda i: F.concat_ws(" ", *[F.get(of, i + k) for k in range(size)])
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), run)).otherwise(F.array().cast("array<string>"))
+    """All runs of ``size`` words: where they start (at), how many words are left from there, and the run as a text (shingle)."""
+    run = lambda ws, i: F.struct(
+        i.alias("at"), (F.size(ws) - i).alias("left"), F.concat_ws(" ", *[F.get(ws, i + k) for k in range(size)]).alias("shingle")
+    )
+    all_ = lambda ws: F.filter(F.transform(F.sequence(F.lit(0), F.greatest(F.size(ws) - size, F.lit(0))), lambda i: run(ws, i)), lambda r: r["left"] >= size)
+    # as an element of an array, the words are made once and not for every run
+    return F.flatten(F.transform(F.array(of), all_))
 
 
 def windows(items: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
     """The distinct windows (window, size, words: array) and the items that hold each (window, item_id)."""
-    found = pick(items, "item_id", "text").select("item_id", words(F.col("text")).alias("all"))
+    found = stored(pick(items, "item_id", "text").select("item_id", words(F.col("text")).alias("all")))
     size = F.least(F.size("all"), F.lit(window))
     starts = F.sequence(F.lit(1), F.size("all") - size + 1)
     found = found.where(F.size("all") > 0).select("item_id", size.alias("size"), F.explode(F.transform(starts, lambda i: F.slice("all", i, size))).alias("words"))
@@ -66,17 +69,16 @@ def _matched(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Dat
 
 
 def _met(texts: DataFrame, shingles: DataFrame, sizes: list[int]) -> DataFrame:
-    """(text_a, text_b, n_words, at, shingle): where texts hold one of the ``shingles``."""
+    """(text_a, text_b, at, left, shingle): where texts hold one of the ``shingles``."""
     places = None
     for size in sizes:
-        some = texts.select("text_a", "text_b", F.size("words").alias("n_words"), _runs(F.col("words"), size).alias("runs"))
-        some = some.select("text_a", "text_b", "n_words", F.posexplode("runs").alias("at", "shingle"))
+        some = texts.select("text_a", "text_b", F.inline(_runs(words(F.col("text")), size)))
         places = places.unionAll(some) if places else some
     return _matched(places, shingles, "shingle", "at")
 
 
 def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(text_a, text_b, start, size, window): where the texts of ``docs`` (text_a, text_b, words) hold a window.
+    """(text_a, text_b, start, size, window): where the texts of ``docs`` (text_a, text_b, text) hold a window.
 
     ``found`` has the distinct windows (window, size, words).
     """
@@ -98,7 +100,7 @@ def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
     rest = stored(parts.join(prefix.select("window"), "window", "left_semi").select("window", "offset", "shingle"))
 
     start = F.col("at") - F.col("offset")
-    candidates = _matched(met, prefix, "shingle", "text_a").where((start >= 0) & (start + F.col("size") <= F.col("n_words")))
+    candidates = _matched(met, prefix, "shingle", "text_a").where((start >= 0) & (F.col("size") - F.col("offset") <= F.col("left")))
     candidates = candidates.select("text_a", "text_b", start.alias("start"), "size", "parts", "window")
     wanted = _matched(candidates, rest, "window", "text_a").select("text_a", "text_b", "start", "size", "parts", "window", (F.col("start") + F.col("offset")).alias("at"), "shingle")
     whole = wanted.join(met, ["text_a", "text_b", "at", "shingle"], "left_semi")
@@ -125,7 +127,7 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     keys = {"text_a": F.xxhash64("text"), "text_b": F.xxhash64(F.lit(1), text)}
     rows = pick(docs, "doc_id", "text").withColumns(keys)
     found, holders = windows(items, window)
-    spots = occurrences(rows.where(text.isNotNull()).select("text_a", "text_b", words(text).alias("words")), found)
+    spots = occurrences(rows.where(text.isNotNull()), found)
 
     key = ["text_a", "text_b"]
     # a word is counted by the first window that reaches it

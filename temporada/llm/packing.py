@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,13 +30,17 @@ SHARES = 256
 #: The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The faster encoder fails on close to a million white-space characters in a row; from this many on, the other one takes over.
+BLANKS = 100_000
+LONG_BLANKS = re.compile(r"\s{1000,}")
+
 
 class Encoder:
     """Token ids as a byte-level BPE tokenizer file defines them.
 
     The file's vocabulary is run by the faster of two equivalent encoders.
-    Texts that hold one of the file's added tokens go through the tokenizer
-    itself, which treats those apart.
+    Texts that hold one of the file's added tokens, or very many blanks in a
+    row, go through the tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
@@ -53,7 +58,8 @@ class Encoder:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text, without added start or end tokens."""
-        if any(t in text for t in self.added):
+        blank = len(text) >= BLANKS and any(len(run) >= BLANKS for run in LONG_BLANKS.findall(text))
+        if blank or any(t in text for t in self.added):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from temporada.llm.shared import numbered, pick, stored, words
+from temporada.llm.shared import labelled, numbered, pick, words
 
 #: Labelled documents to learn from, at most.
 TRAINING_ROWS = 6000
@@ -160,13 +160,11 @@ def learn_rules(x: np.ndarray, bad: np.ndarray) -> tuple[Rule, ...]:
 def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Rule, ...]:
     """Rules from labelled documents: ``labels`` has doc_id and quality (0 is bad).
 
-    At most ``rows`` labels, chosen by the hash of their doc_id, are used;
-    null ones are not. Of several texts with the same doc_id, the first in
+    At most ``rows`` labels of ``docs``, chosen by the hash of their doc_id,
+    are used; null ones are not. Of several texts with the same doc_id, the first in
     order is used. Without labels there are no rules.
     """
-    known = pick(labels, "doc_id", "quality").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = pick(docs, "doc_id", "text").join(F.broadcast(stored(known)), "doc_id")  # ``rows`` bounds what is broadcast
-    sample = sample.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    sample = labelled(docs, labels, ("quality",), rows)
     found = with_statistics(sample, "text").select(F.xxhash64("doc_id").alias("at"), "quality", *[_feature(f).alias(f) for f in FEATURES])
     table = sorted(tuple(r) for r in found.collect())
     x = np.array([r[2:] for r in table], dtype=float).reshape(-1, len(FEATURES))

@@ -84,3 +84,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: i
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def labelled(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...], rows: int) -> DataFrame:
+    """(doc_id, ``columns``, text) of at most ``rows`` documents of ``docs`` whose labels are all known.
+
+    They are chosen by the hash of their doc_id, so labels of other documents
+    change nothing. Of several texts with the same doc_id, the first in order
+    is taken.
+    """
+    texts = pick(docs, "doc_id", "text")
+    known = pick(labels, "doc_id", *columns).dropna().join(texts.select("doc_id"), "doc_id", "left_semi")
+    known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id", *columns).limit(rows))
+    sample = texts.join(F.broadcast(known), "doc_id")  # ``rows`` bounds what is broadcast
+    return sample.groupBy("doc_id", *columns).agg(F.min("text").alias("text"))

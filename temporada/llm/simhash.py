@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from temporada.llm.components import connected
@@ -34,6 +34,8 @@ CELLS = 1 << 14
 #: Values held by more fingerprints than this are verified through midpoints.
 BUCKET = 32
 BLOCK = 1 << 16
+#: Ids that are sent to all tasks, at most (16 MB).
+SENT = 2_000_000
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -276,10 +278,25 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2
     Of repeated rows with the same doc_id, one stays. Rows without a doc_id
     can't be told apart, so they all stay.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
-    doc_id = f"_{docs.columns.index('doc_id')}"
-    rows = numbered(docs).join(first, F.col(doc_id) == first["doc_id"], "left_semi")
-    if not first.where("n > 1").isEmpty():
-        rows = rows.dropDuplicates([doc_id])
-    return rows.union(numbered(docs).where(F.col(doc_id).isNull())).toDF(*docs.columns)
+    groups = stored(near_duplicates(docs, shingle, distance).select("doc_id", "component_id"))
+    out = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
+    kept = numbered(docs)
+    doc_id = F.col(f"_{docs.columns.index('doc_id')}")
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        again = _only(kept, doc_id, repeated, "left_semi").dropDuplicates([f"_{docs.columns.index('doc_id')}"])
+        kept = _only(kept, doc_id, repeated, "left_anti").unionAll(again)
+    return _only(kept, doc_id, out, "left_anti").toDF(*docs.columns)
+
+
+def _only(rows: DataFrame, doc_id: Column, ids: DataFrame, how: str) -> DataFrame:
+    """The ``rows`` whose id is (left_semi) or is not (left_anti) among ``ids``.
+
+    The rows stay where they are if the ids are few enough to be sent to all
+    tasks; if not, they are shuffled once, those without an id to all tasks alike.
+    """
+    if ids.count() <= SENT:
+        return rows.join(F.broadcast(ids), doc_id == ids["doc_id"], how)
+    spread = F.when(doc_id.isNull(), F.xxhash64(*rows.columns)).otherwise(F.lit(0))
+    ids = ids.withColumn("spread", F.lit(0).cast("long"))
+    return rows.join(ids.hint("merge"), (doc_id == ids["doc_id"]) & (spread == ids["spread"]), how)

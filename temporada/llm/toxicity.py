@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from temporada.llm.shared import pick, stored
+from temporada.llm.shared import labelled, pick, stored
 
 #: Labelled documents to learn from, at most.
 TRAINING_ROWS = 5000
@@ -93,14 +93,11 @@ def learn(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], rows:
     """Train a chain on labelled documents.
 
     ``labels`` has doc_id and a 0/1 column per category, in the order of the
-    chain. At most ``rows`` labelled documents, chosen by the hash of their
-    id, are used; rows with a null label are not. Of several texts with the
+    chain. At most ``rows`` documents of ``docs`` with labels, chosen by the
+    hash of their id, are used; rows with a null label are not. Of several texts with the
     same id, the first in order is used. Without any, all probabilities are 0.
     """
-    known = pick(labels, "doc_id", *categories).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = pick(docs, "doc_id", "text")
-    sample = texts.join(F.broadcast(known), "doc_id")  # ``rows`` bounds what is broadcast
-    sample = stored(sample.groupBy("doc_id", *categories).agg(F.min("text").alias("text")))
+    sample = stored(labelled(docs, labels, categories, rows))
     sums = [f"y{i}" for i in range(len(categories))]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
