@@ -18,7 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from temporada.functions.filters import Filter
 from temporada.functions.season import Season, season_setting as read_season_setting
 from temporada.operators.evidence import active_categories as active_category_names
-from temporada.plans import categories, funnel, leads, lookups, schools, summaries, trends, validation
+from temporada.plans import (
+    assignment,
+    categories,
+    cleanup,
+    duplicates,
+    enrollment,
+    forecast,
+    funnel,
+    leads,
+    lookups,
+    retention,
+    schools,
+    summaries,
+    trends,
+    validation,
+)
 from temporada.plans.refresh import dashboard_refresh as refresh_reports
 from temporada.sources.load import load_crm_tables
 from temporada.sources.tables import CrmTables
@@ -27,6 +42,7 @@ from temporada.streaming.lead_stage_counts import run_lead_stage_counts, source_
 # Database names used by the jobs that write catalog tables.
 CRM_DATABASE = "crm"
 DASHBOARD_DATABASE = "crm_dashboard"
+CLEAN_DATABASE = "crm_clean"
 
 
 def _load(spark: SparkSession, folder: str) -> tuple[CrmTables, Season]:
@@ -157,6 +173,35 @@ def category_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
     return trends.category_cross_sell(t, s)
 
 
+def adoption_renewal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school, how likely it adopts own products in S and in S+1."""
+    t = CrmTables.from_folder(spark, folder)
+    return forecast.adoption_renewal_forecast(t, t.season_value())
+
+
+def renewal_forecast_test(spark: SparkSession, folder: str) -> DataFrame:
+    """How the forecast for S compares with what happened."""
+    t = CrmTables.from_folder(spark, folder)
+    return forecast.forecast_test(t, t.season_value())
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three or more own products that many schools adopt together."""
+    t, s = _load(spark, folder)
+    return retention.product_bundles(t, s)
+
+
+def adoption_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How many seasons in a row schools stay adopters."""
+    t, s = _load(spark, folder)
+    return retention.adoption_survival(t, s)
+
+
+def seller_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """A seller for every school without one, close by where possible."""
+    return assignment.seller_assignment(CrmTables.from_folder(spark, folder))
+
+
 # --- category reports ------------------------------------------------------
 
 
@@ -432,9 +477,29 @@ def reference_integrity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return validation.reference_integrity_counts(t)
 
 
+def school_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools that were entered twice."""
+    return duplicates.school_duplicates(CrmTables.from_folder(spark, folder))
+
+
+def lead_enrollment_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lead with the size its school was last known to have."""
+    return enrollment.lead_enrollment_asof(CrmTables.from_folder(spark, folder))
+
+
+def enrollment_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly student numbers beside the school's own trend."""
+    return enrollment.enrollment_outliers(CrmTables.from_folder(spark, folder))
+
+
 # --- jobs that write -------------------------------------------------------
 
 
+def crm_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean leads and adoptions into the ``crm_clean`` database; one outcome per lead."""
+    return cleanup.clean_export(CrmTables.from_folder(spark, folder), CLEAN_DATABASE)
+
+
 def crm_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw export into typed tables of the ``crm`` database."""
     return load_crm_tables(spark, folder, CRM_DATABASE)
