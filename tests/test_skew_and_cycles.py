@@ -76,8 +76,6 @@ def duck(hot_folder):
 
 
 NAMES = [
-    "region_stage_funnel",
-    "stage_totals",
     "enrollment_lead_fanout",
     "category_adoption_counts",
     "product_adoption_counts",
@@ -100,6 +98,21 @@ MODELLED = [
     "seller_status_transitions",
     "category_status_transitions",
     "adoption_transition_history",
+    "seller_name",
+    "stage_sum_pivot",
+    "stage_distinct_pivot",
+    "stage_totals",
+    "region_stage_funnel",
+    "school_season_status",
+    "flag_rollup",
+    "compare_seasons",
+    "compare_seasons_by_category",
+    "category_transition_counts",
+    "transition_label_counts",
+    "seller_transition_counts",
+    "seller_status_summary",
+    "region_status_summary",
+    "competitor_presence_by_region",
 ]
 
 
