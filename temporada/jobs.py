@@ -1,9 +1,8 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the
 CRM export (``<folder>/<table>.parquet``) and returns the job's DataFrame.
 
-The season is read from the export's ``company`` table once, in the same
-small job that sizes the reference tables, and enters the plans as a
-literal: season filters are then pushed into the Parquet scans and prune
+The season is read from the export's ``company`` table once and enters the
+plans as a literal: season filters are then pushed into the Parquet scans and prune
 season partitions. Two settings rows fail the job before any work starts.
 These functions are thin: each one loads the typed tables and calls the
 report or operator that does the work.
