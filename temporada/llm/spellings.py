@@ -36,7 +36,7 @@ DICTIONARY = 200_000
 #: A longer list of words is compared through its words without a letter.
 LIST = 256
 #: Different words that a task counts before it passes them on.
-HELD = 1 << 19
+HELD = 1 << 18
 
 
 def word_counts(docs: DataFrame, letters: int = 6, least: int = 5) -> DataFrame:
