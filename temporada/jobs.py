@@ -476,6 +476,11 @@ def reference_integrity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return validation.reference_integrity_counts(t)
 
 
+def adoption_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What adopted own products are worth, by season, region and category."""
+    return trends.adoption_value_summary(CrmTables.from_folder(spark, folder))
+
+
 def school_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Schools that were entered twice."""
     return duplicates.school_duplicates(CrmTables.from_folder(spark, folder))

@@ -162,3 +162,36 @@ def category_cross_sell(t: CrmTables, season: Season) -> DataFrame:
     out = best.select("partner_id", "category", (-F.col("_best.less")).alias("score"), "_best.because_of")
     order = Window.partitionBy("partner_id").orderBy(F.desc("score"), "category")
     return out.withColumn("rank", F.row_number().over(order))
+
+
+def adoption_value_summary(t: CrmTables) -> DataFrame:
+    """What adopted own products are worth at list price, per season and in total, by region and by category.
+
+    ``level`` names the columns that a row is grouped by. Repeated adoption
+    rows count once. Rows are first added up per school and category, so the
+    four levels are made from far fewer rows, and schools are counted without
+    a distinct count: one category of each school and season stands for it.
+    """
+    named = t.products.select(F.col("id").alias("cali_product_id"), "categ_id", "list_price")
+    names = t.small(t.categories.select(F.col("id").alias("categ_id"), F.col("name").alias("category")), "categories")
+    products = t.small(named.join(names, "categ_id", "left").drop("categ_id"), "products", "categories")
+    sold = t.own_adoptions.distinct().join(products, "cali_product_id")
+    per_lead = sold.groupBy("lead_id", "category").agg(
+        F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("list_price")).alias("value")
+    )
+    leads = t.leads.where(F.col("season").isNotNull()).select(F.col("id").alias("lead_id"), "season", "partner_id")
+    per_school = per_lead.join(leads, "lead_id").groupBy("season", "partner_id", "category").agg(
+        F.sum("quantity").alias("quantity"), F.sum("value").alias("value")
+    )
+    turn = F.row_number().over(Window.partitionBy("season", "partner_id").orderBy("category"))
+    rows = per_school.withColumn("_one", (turn == 1).cast("long")).join(partner_regions(t), "partner_id")
+    by_region, by_category = F.grouping("region") == 0, F.grouping("category") == 0
+    level = F.when(by_region & by_category, "region_category").when(by_region, "region").when(by_category, "category")
+    season, region, category = F.col("season"), F.col("region"), F.col("category")
+    levels = [[season, region, category], [season, region], [season, category], [season]]
+    return rows.groupingSets(levels, season, region, category).agg(
+        F.coalesce(level, F.lit("season")).alias("level"),
+        F.when(by_category, F.count(F.lit(1))).otherwise(F.sum("_one")).alias("schools"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
+    ).select("level", "season", "region", "category", "schools", "quantity", "value")

@@ -67,3 +67,26 @@ def test_cross_selling_matches_plain_python(spark):
         expected += [(school, c, -score, a, k) for k, ((score, a), c) in enumerate(ranked, 1)]
     assert expected
     assert rows(trends.category_cross_sell(golden.tables(spark, own_adoptions=own), Season.of(S))) == sorted(expected, key=str)
+
+
+def test_value_at_each_level(spark):
+    prices = [(1, 1, 10.0), (2, 1, None), (3, 2, -2.5), (4, 77, 4.0)]
+    products = [{"id": i, "categ_id": c, "list_price": p} for i, c, p in prices]
+    sold = [(12, 1, 2), (12, 1, 2), (13, 1, 3), (12, 3, 4), (22, 2, 5), (22, 4, None), (32, 4, 1), (11, 3, 1), (41, 1, 1), (41, 99, 1), (None, 1, 1), (999, 1, 1)]
+    own = [dict(zip(("lead_id", "cali_product_id", "quantity"), r)) for r in sold]
+    t = golden.tables(spark, products=products, own_adoptions=own)
+    model = Model({**golden.ROWS, "own_adoptions": []})
+    leads = {x["id"]: x for x in golden.ROWS["leads"]}
+    names = {c["id"]: c["name"] for c in golden.ROWS["categories"]}
+    price = {i: (names.get(c), p) for i, c, p in prices}
+    groups = defaultdict(list)
+    for lead, product, quantity in set(sold):
+        if lead in leads and product in price:
+            school, season = leads[lead]["partner_id"], leads[lead]["season"]
+            region, (category, each) = model.region(model.schools[school]), price[product]
+            value = None if None in (quantity, each) else quantity * each
+            for level, key in {"region_category": (region, category), "region": (region, None), "category": (None, category), "season": (None, None)}.items():
+                groups[level, season, *key].append((school, quantity, value))
+    total = lambda found: sum(known) if (known := [x for x in found if x is not None]) else None
+    expected = [(*key, len({s for s, *_ in g}), total(q for _, q, _ in g), total(v for *_, v in g)) for key, g in groups.items()]
+    assert rows(trends.adoption_value_summary(t)) == sorted(expected, key=str)
