@@ -129,7 +129,7 @@ def _similar(notice: Column, pairs: Column, least: float) -> Column:
         found = F.array_distinct(F.slice(pairs, start + 1, end - start + 1))
         numbered = lambda p: F.forall(notice["numbers"], lambda n: F.array_contains(F.split(F.array_join(p, " "), " "), n))
         dice = lambda p: 2.0 * F.size(F.array_intersect(notice["pairs"], p)) / (F.size(notice["pairs"]) + F.size(p))
-        rated = lambda p: F.struct(dice(p).alias("similarity"), notice["licence"].alias("licence"), start.alias("start"), end.alias("end"))
+        rated = lambda p: F.struct(dice(p).alias("similarity"), notice["licence"].alias("licence"), (-start).alias("back"), start.alias("start"), end.alias("end"))
         return F.transform(F.array(found), lambda p: F.when(numbered(p), rated(p)))[0]
 
     def best(at: Column) -> Column:
@@ -143,13 +143,40 @@ def _similar(notice: Column, pairs: Column, least: float) -> Column:
 
 
 def _apart(found: Column) -> Column:
-    """Of passages that overlap, only the most similar one (of equals, the last by name)."""
+    """Of passages that overlap, only the most similar one (of equals, the last by name, then the first in the text)."""
     ranked = F.sort_array(found, asc=False)
     overlap = lambda p, q: (p["start"] <= q["end"]) & (q["start"] <= p["end"])
     add = lambda kept, p: F.when(F.exists(kept, lambda q: overlap(p, q)), kept).otherwise(F.concat(kept, F.array(p)))
     return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
 
 
+def _names(found: Column) -> Column:
+    """The licences of the passages that ``_apart`` keeps, in time that grows with their number.
+
+    The passages are taken in the order of their places. Once the text has
+    passed the best of those at hand, nothing that follows can overlap it. It
+    is kept then, and what lies before it is settled apart from the rest. So
+    only few passages are at hand at any time.
+    """
+    named = lambda passages: F.transform(passages, lambda p: p["licence"])
+
+    def settle(done: Column, best: Column, following: Column) -> Column:
+        before = F.filter(done["near"], lambda p: p["end"] < best["start"])
+        behind = F.filter(done["near"], lambda p: p["start"] > best["end"])
+        names = F.array_union(done["names"], F.concat(F.array(best["licence"]), named(_apart(before))))
+        return F.struct(names.alias("names"), F.concat(behind, F.array(following)).alias("near"))
+
+    def add(done: Column, placed: Column) -> Column:
+        following = placed["passage"]
+        more = F.struct(done["names"].alias("names"), F.concat(done["near"], F.array(following)).alias("near"))
+        next_ = lambda best: F.when(best["end"] < following["start"], settle(done, best, following)).otherwise(more)
+        return F.get(F.transform(F.array(F.array_max(done["near"])), next_), F.lit(0))
+
+    by_place = F.sort_array(F.transform(found, lambda p: F.struct(p["start"].alias("at"), p.alias("passage"))))
+    none = F.struct(F.array().cast("array<string>").alias("names"), F.slice(found, 1, 0).alias("near"))
+    return F.aggregate(by_place, none, add, lambda done: F.array_union(done["names"], named(_apart(done["near"]))))
+
+
 def licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """(doc_id, licence, similarity, licences): the licence notices in every document (doc_id, text).
 
@@ -172,7 +199,6 @@ def licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES
     known = F.array(*[F.struct(*[(_array(v) if isinstance(v, list) else F.lit(v)).alias(k) for k, v in n._asdict().items()]) for n in notices])
     near = F.filter(known, lambda n: F.arrays_overlap(n["telling"], F.col("told")))
     similar = F.flatten(F.transform(near, lambda n: _similar(n, F.col("pairs"), least)))
-    rows = rows.select("doc_id", similar.alias("similar"))
-    rows = rows.select("doc_id", _apart(F.col("similar")).alias("found"))
+    rows = rows.select("doc_id", similar.alias("found"))
     top = F.array_max("found")
-    return rows.select("doc_id", top["licence"].alias("licence"), top["similarity"].alias("similarity"), F.array_sort(F.array_distinct("found.licence")).alias("licences"))
+    return rows.select("doc_id", top["licence"].alias("licence"), top["similarity"].alias("similarity"), F.array_sort(_names(F.col("found"))).alias("licences"))

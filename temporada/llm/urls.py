@@ -87,8 +87,8 @@ def word_counts(texts: DataFrame) -> tuple[dict[str, int], int]:
 
 
 def visible(html: str) -> Column:
-    """The text of a page without scripts, styles and tags."""
-    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    """The text of a page without scripts, styles and tags; one that isn't closed runs to the end of the page."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<[a-z/!?][^>]*(>|\z)", " ")
 
 
 def learn(

@@ -15,7 +15,7 @@ import hashlib
 import logging
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -31,8 +31,12 @@ BETWEEN = gzip.compress(b"", mtime=0)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r\n")
 VERSION = re.compile(rb"WARC/1\.\d\r\n")
-#: Records in an archive at most; the reader holds one archive in memory.
-PER_ARCHIVE = 20_000
+#: Rows given to Spark's text writer hold records of about this many compressed bytes, ...
+ROW_BYTES = 1 << 20
+#: ... and an archive has this many rows. The reader holds one archive in memory.
+PER_ARCHIVE = 64
+#: Payload bytes in a batch of the reader's result, about.
+BATCH_BYTES = 64 << 20
 #: Compressed bytes given to the decompressor at once; what lies behind a record's end is copied at most this far.
 STEP = 1 << 14
 
@@ -66,13 +70,33 @@ def record(page_id: int | str, url: str | None, payload: bytes, refers_to: int |
     return b"WARC/1.1\r\n" + head + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str, date: str, at_least: int = 0) -> None:
+def _rows(members: Iterable[bytes], row_bytes: int) -> Iterator[bytes]:
+    """``members`` joined to rows, so that the number of rows measures their bytes.
+
+    A row reaches ``row_bytes`` with its last member. After a larger one come
+    empty rows, one for each ``row_bytes``; so only the last record of an
+    archive can take it over its size.
+    """
+    row, size = [], 0
+    for member in members:
+        row.append(member)
+        size += len(member)
+        if size >= row_bytes:
+            yield BETWEEN.join(row)
+            yield from [b""] * (size // row_bytes - 1)
+            row, size = [], 0
+    if row:
+        yield BETWEEN.join(row)
+
+
+def write_archives(pages: DataFrame, folder: str, date: str, at_least: int = 0, row_bytes: int = ROW_BYTES) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to archives in ``folder``.
 
     Of pages with equal payloads of ``at_least`` bytes or more, the one with
     the largest page_id becomes a response and the others revisit it. A null
     html is an empty payload. A page without an id revisits a page with one,
-    but none revisits it. Spark's own writer makes the files, so any file
+    but none revisits it. An archive has at most ``PER_ARCHIVE`` times
+    ``row_bytes`` compressed bytes and one record more. Spark's own writer makes the files, so any file
     system works and lost tasks leave nothing behind.
     """
     rows = pick(pages, "page_id", "url", "html")
@@ -86,12 +110,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, at_least: int = 0)
     refers_to = F.when(long_enough & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"])
-            packed = [
-                gzip.compress(record(i, u, h.encode(), r, date), 6, mtime=0) for i, u, h, r in rows
-            ]
-            yield pd.DataFrame({"member": packed})
+        pages = (page for b in batches for page in zip(b["page_id"], b["url"], b["html"], b["refers_to"]))
+        packed = (gzip.compress(record(i, u, h.encode(), r, date), 6, mtime=0) for i, u, h, r in pages)
+        for row in _rows(packed, row_bytes):
+            yield pd.DataFrame({"member": [row]})
 
     # As text, ids stay exact in pandas where some are null.
     page_id = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
@@ -117,23 +139,36 @@ class Found(NamedTuple):
     payload: bytes
 
 
+def _headers(data: bytes, at: int) -> tuple[int, dict[str, str]]:
+    """Where the block behind the header lines at ``at`` starts, and the headers by lower-case name.
+
+    The first line that is no header ends the search. Otherwise, each of many
+    damaged records would be read up to the next sound one.
+    """
+    headers: dict[str, str] = {}
+    while not data.startswith(b"\r\n", at):
+        end = data.find(b"\r\n", at)
+        name, colon, value = data[at : max(at, end)].decode("utf-8", "replace").partition(":")
+        if not colon and name[:1] not in (" ", "\t"):  # a header may go on after a blank
+            raise ValueError("header not closed")
+        headers[name.strip().lower()] = value.strip()
+        at = end + 2
+    return at + 2, headers
+
+
 def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     """The end, headers and payload of the record at ``at``; ValueError says which check failed."""
     version = VERSION.match(data, at)
     if not version:
         raise ValueError("no version line")
-    end = data.find(b"\r\n\r\n", version.end() - 2)
-    if end < 0:
-        raise ValueError("header not closed")
-    lines = data[version.end() : end].decode("utf-8", "replace").split("\r\n")
-    headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    end, headers = _headers(data, version.end())
     size = headers.get("content-length", "")
     if not (size.isascii() and size.isdigit()):
         raise ValueError("no content length")
-    block_end = end + 4 + int(size)
+    block_end = end + int(size)
     if data[block_end : block_end + 4] != b"\r\n\r\n":
         raise ValueError("record not closed at its length")
-    block = data[end + 4 : block_end]
+    block = data[end:block_end]
     payload = block.partition(b"\r\n\r\n")[2] if "application/http" in headers.get("content-type", "") else block
     whole = headers.get("warc-type") != "revisit"
     for name, part in (("warc-block-digest", block), ("warc-payload-digest", payload if whole else None)):
@@ -243,7 +278,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, data in zip(batch["path"], batch["content"]):
-                rows = []
+                rows, held = [], 0
                 for x in salvage(data):
                     if x.gap:
                         log.warning("%s: %d bytes from %d quarantined: %s", archive, x.length, x.offset, x.gap)
@@ -255,9 +290,10 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                     told = h.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else digest(x.payload)
                     names = [h.get(k, "").strip("<>") or None for k in ("warc-record-id", "warc-target-uri", "warc-refers-to")]
                     rows.append((archive, x.offset, x.length, None, h.get("warc-type"), *names, told, size, x.payload if payloads else None))
-                    if len(rows) >= 2000:
+                    held += len(x.payload) if payloads else 0
+                    if len(rows) >= 2000 or held >= BATCH_BYTES:
                         yield _frame(rows)
-                        rows = []
+                        rows, held = [], 0
                 yield _frame(rows)
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
