@@ -6,6 +6,12 @@ summed distance of its halves to the two centroids, found with a heap, until
 the cells hold the wanted share of all vectors. The vectors in the visited
 cells are ranked by their exact inner product.
 
+The share is measured: queries from a sample are answered exactly within the
+sample, and the cells of their true neighbours show how far a query must go.
+Clustered vectors need little, evenly spread ones much. Queries that start
+in the same cells are compared together, so a block of vectors goes only to
+the groups that visit it.
+
 So that the distance follows the inner product, each half has one coordinate
 more, which makes all stored halves equally long and is 0 in queries.
 """
@@ -17,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,10 +31,12 @@ from temporada.llm.shared import pick, stored
 
 #: Vectors the centroids are fitted to, at most.
 TRAINING_ROWS = 20_000
-#: Centroids of each half.
-CENTROIDS = 32
-#: Share of all vectors in the cells that a query visits. Vectors without clusters need this much for a recall of 0.9.
-VISITED = 0.7
+#: Centroids of each half, at least and at most. In between they grow with the fourth root of the number of vectors.
+CENTROIDS = (32, 128)
+#: Share of the sample's true neighbours that lie in the visited cells.
+RECALL = 0.97
+#: Queries that measure how many cells must be visited.
+TRIALS = 400
 #: Vectors and queries compared at once.
 BLOCK, QUERIES = 8192, 512
 
@@ -81,6 +89,27 @@ def visit(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: int)
     return visited.ravel()
 
 
+def needed_share(x: np.ndarray, half: int, longest: tuple[float, float], centres: tuple[np.ndarray, np.ndarray], keep: int) -> float:
+    """The share of all vectors a query's cells must hold, so that they hold RECALL of the true neighbours.
+
+    It is measured on evenly spaced rows of the sample ``x``, compared with the whole sample.
+    """
+    first, second = centres
+    cells = nearest(level(x[:, :half], longest[0]), first) * len(second) + nearest(level(x[:, half:], longest[1]), second)
+    held = np.bincount(cells, minlength=len(first) * len(second))
+    shares = []
+    for i in np.unique(np.linspace(0, len(x) - 1, TRIALS).astype(int)):
+        scores = x @ x[i]
+        scores[i] = -np.inf
+        true = np.argsort(-scores, kind="stable")[: min(keep, len(x) - 1)]
+        d1, d2 = distances(np.append(x[i, :half], 0)[None], first)[0], distances(np.append(x[i, half:], 0)[None], second)[0]
+        order = np.add.outer(d1, d2).ravel().argsort(kind="stable")
+        seen = np.empty(len(order))
+        seen[order] = held[order].cumsum() / len(x)
+        shares.append(seen[cells[true]])
+    return float(np.quantile(np.concatenate(shares), RECALL)) if len(x) > 1 else 1.0
+
+
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
@@ -150,13 +179,17 @@ def blocks_of(held: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return first, parts
 
 
+def _longs(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(values.tolist())), "array<long>")
+
+
 def neighbours(
     vectors: DataFrame,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     keep: int = 20,
     every: int = 20,
-    visited: float = VISITED,
+    visited: float | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``keep`` nearest vectors found for each query.
 
@@ -164,7 +197,8 @@ def neighbours(
     no candidate. Nearness is the inner product in double precision, ties go
     to the smaller id. Unusable vectors (see ``sound``) take no part, and with
     too few candidates all are returned. ``visited`` is the share of all
-    vectors that a query's cells hold at least, and so sets the recall.
+    vectors that a query's cells hold at least, and so sets the recall; by
+    default it is measured on a sample.
 
     Of equal vectors, only the ``keep`` + 1 with the smallest ids can be among
     anyone's nearest, so the others are not compared.
@@ -179,7 +213,9 @@ def neighbours(
     half = (x.shape[1] + 1) // 2
     squares = lambda start: F.aggregate(F.slice("vector", start, half), F.lit(0.0), lambda total, v: total + v * v)
     longest = entries.agg(F.max(squares(1)), F.max(squares(half + 1))).first()
-    first, second = fit_centroids(level(x[:, :half], longest[0]), CENTROIDS), fit_centroids(level(x[:, half:], longest[1]), CENTROIDS)
+    count = int(np.clip(2 * entries.count() ** 0.25, *CENTROIDS))
+    first, second = fit_centroids(level(x[:, :half], longest[0]), count), fit_centroids(level(x[:, half:], longest[1]), count)
+    share = needed_share(x, half, longest, (first, second), keep) if visited is None else visited
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,9 +229,8 @@ def neighbours(
     for r in indexed.groupBy("cell").count().collect():
         held[r.cell] = r["count"]
     start, parts = blocks_of(held, BLOCK)
-    wanted = max(int(np.ceil(visited * held.sum())), min(int(held.sum()), 50 * (keep + 1)))
+    wanted = max(int(np.ceil(share * held.sum())), min(int(held.sum()), 50 * (keep + 1)))
     queries = rows.where(F.pmod("vec_id", F.lit(every)) == 0)
-    groups = max(1, -(-queries.count() // (4 * QUERIES)))
 
     def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,16 +240,22 @@ def neighbours(
                 d1, d2 = distances(np.column_stack([x[:, :half], zero]), first), distances(np.column_stack([x[:, half:], zero]), second)
                 cells = [visit(a, b, held.reshape(len(first), -1), wanted) for a, b in zip(d1, d2)]
                 needed = [np.unique(np.concatenate([np.arange(start[c], start[c] + parts[c]) for c in np.flatnonzero(v & (held > 0))])) for v in cells]
-                yield pd.DataFrame({"query_id": batch["vec_id"], "vector": batch["vector"], "visited": [np.packbits(v).tobytes() for v in cells], "blocks": needed})
-
-    asked = queries.mapInPandas(plan, "query_id long, vector array<double>, visited binary, blocks array<long>")
-    asked = asked.withColumn("block", F.explode("blocks")).drop("blocks")
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int"))
-    at = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("cell") + 1)
-    block = at(start) + F.pmod(F.xxhash64("vec_id"), at(parts))
-    offered = indexed.withColumn("block", block.cast("long")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+                home = d1.argmin(axis=1) * len(second) + d2.argmin(axis=1)
+                flags = [np.packbits(v).tobytes() for v in cells]
+                yield pd.DataFrame({"query_id": batch["vec_id"], "vector": batch["vector"], "visited": flags, "blocks": needed, "home": home})
+
+    asked = stored(queries.mapInPandas(plan, "query_id long, vector array<double>, visited binary, blocks array<long>, home int"))
+    asking = np.zeros(len(held), dtype=np.int64)
+    for r in asked.groupBy("home").count().collect():
+        asking[r.home] = r["count"]
+    spread = lambda cell, id_, first_, parts_: F.get(_longs(first_), cell) + F.pmod(F.xxhash64(id_), F.get(_longs(parts_), cell))
+    asked = asked.withColumn("part", spread(F.col("home"), "query_id", *blocks_of(asking, 4 * QUERIES)))
+    # a row for each block and each group of queries that visits it
+    wanted_by = asked.select(F.col("part").alias("group"), F.explode("blocks").alias("block")).distinct()
+    asked = asked.withColumn("block", F.explode("blocks")).drop("blocks", "home")
+    offered = indexed.withColumn("block", spread(F.col("cell"), "vec_id", start, parts)).join(wanted_by, "block")
     near = (
-        offered.groupBy("block", "part")
+        offered.groupBy("block", "group")
         .cogroup(asked.groupBy("block", "part"))
         .applyInPandas(lambda e, q: _compare(e, q, keep), "query_id long, vec_id long, score double")
     )

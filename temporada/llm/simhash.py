@@ -6,7 +6,9 @@ partitions add up to ``distance - partitions + 1``, two fingerprints within
 ``distance`` bits agree within its threshold in at least one partition. Every
 fingerprint gets thresholds of its own, found by dynamic programming on the
 estimated number of candidates, so it avoids partitions in which it has
-common bits. It then probes the values within each threshold.
+common bits. It then probes the values within each threshold. The number of
+partitions follows from the same estimate: with many fingerprints, short
+partitions no longer tell them apart.
 
 Candidates are verified bit by bit. Values that many fingerprints share would
 make a quadratic number of pairs. The fingerprints that meet there are
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from temporada.llm.components import connected
 from temporada.llm.shared import lookup, numbered, pick, stored
 
-PARTITIONS = 3
+#: Numbers of partitions to choose from. Fewer ones take more probes, but tell more fingerprints apart.
+PARTITIONS = (3, 2)
 #: Cells of the histogram that estimates candidates, for each partition.
 CELLS = 1 << 14
 #: Values held by more fingerprints than this are verified through midpoints.
@@ -74,11 +77,10 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def bit_groups(distinct: DataFrame, partitions: int = PARTITIONS) -> list[list[int]]:
-    """The 64 bit positions in ``partitions`` groups of near-equal size, correlated bits together.
+def correlations(distinct: DataFrame) -> np.ndarray:
+    """How far each pair of the 64 bits goes together, from 0 to 1, over all fingerprints.
 
-    The correlations come from all fingerprints: each task adds up its 64 x 64
-    table of common ones, and Spark adds the tables.
+    Each task adds up its 64 x 64 table of common ones, and Spark adds the tables.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +99,11 @@ def bit_groups(distinct: DataFrame, partitions: int = PARTITIONS) -> list[list[i
         both[r.a, r.b], rows = r.both, max(1.0, r.n)
     ones = np.diag(both) / rows
     spread = np.sqrt(np.maximum(ones * (1 - ones), 1e-9))
-    tie = np.abs(both / rows - np.outer(ones, ones)) / np.outer(spread, spread)
+    return np.abs(both / rows - np.outer(ones, ones)) / np.outer(spread, spread)
+
+
+def bit_groups(tie: np.ndarray, partitions: int) -> list[list[int]]:
+    """The 64 bit positions in ``partitions`` groups of near-equal size, correlated bits (by ``tie``) together."""
     free, groups = set(range(64)), []
     for left in range(partitions, 0, -1):
         group = [min(free, key=lambda i: (-sum(tie[i, j] for j in free if j != i), i))]
@@ -175,6 +181,27 @@ def _histogram(distinct: DataFrame, groups: list[list[int]]) -> np.ndarray:
     return cells
 
 
+def _costs(values: np.ndarray, width: int, cells: np.ndarray, distance: int) -> np.ndarray:
+    """For each value of a partition, the probes and expected candidates at threshold t, in column t + 1."""
+    costs, values_in_cell = np.zeros((len(values), distance + 2)), max(1, (1 << width) // CELLS)
+    for r in range(distance + 1):
+        masks = _flips(width, r)
+        costs[:, r + 1] = len(masks) + cells[_cell(values[:, None] ^ masks)].sum(axis=1) / values_in_cell
+    return costs
+
+
+def cheapest(options: list[list[list[int]]], cells: list[np.ndarray], distance: int) -> int:
+    """Which grouping of the bits makes the fewest entries and candidates, given the histogram of each."""
+    totals = []
+    for groups, counts in zip(options, cells):
+        if not counts.any():
+            return 0
+        mean = [np.average(_costs(np.arange(CELLS), len(g), c, distance), axis=0, weights=c) for g, c in zip(groups, counts)]
+        chosen = thresholds(np.stack(mean)[None], distance)[0]
+        totals.append(len(groups) + sum(m[t + 1] for m, t in zip(mean, chosen)))
+    return int(np.argmin(totals))
+
+
 def _entries(distinct: DataFrame, groups: list[list[int]], cells: np.ndarray, distance: int) -> DataFrame:
     """(part, value, fp, indexed): each fingerprint under its own values and those it probes."""
 
@@ -185,12 +212,7 @@ def _entries(distinct: DataFrame, groups: list[list[int]], cells: np.ndarray, di
             for start in range(0, len(batch), 4096):
                 fps = batch["fp"].to_numpy()[start : start + 4096]
                 values = [_values(fps, g) for g in groups]
-                costs = np.zeros((len(fps), len(groups), distance + 2))
-                for p, own in enumerate(values):
-                    values_in_cell = max(1, (1 << len(groups[p])) // CELLS)
-                    for r in radii:
-                        near = cells[p][_cell(own[:, None] ^ masks[p][r])].sum(axis=1)
-                        costs[:, p, r + 1] = len(masks[p][r]) + near / values_in_cell
+                costs = np.stack([_costs(own, len(g), c, distance) for own, g, c in zip(values, groups, cells)], axis=1)
                 chosen = thresholds(costs, distance)
                 for p, own in enumerate(values):
                     yield pd.DataFrame({"part": p, "value": own, "fp": fps, "indexed": True})
@@ -211,8 +233,12 @@ def near_pairs(distinct: DataFrame, distance: int = 2) -> DataFrame:
     """
     if not 0 <= distance <= 2:
         raise ValueError("the distance must be 0, 1 or 2 bits")
-    groups = bit_groups(distinct)
-    entries = stored(_entries(distinct, groups, _histogram(distinct, groups), distance))
+    tie = correlations(distinct)
+    options = [bit_groups(tie, n) for n in PARTITIONS]
+    counted = _histogram(distinct, [g for groups in options for g in groups])
+    cells = np.split(counted, np.cumsum(PARTITIONS)[:-1])
+    best = cheapest(options, cells, distance)
+    entries = stored(_entries(distinct, options[best], cells[best], distance))
     buckets = entries.groupBy("part", "value").agg(
         F.count(F.lit(1)).alias("met"), F.min("fp").alias("least"), F.max("fp").alias("most")
     )

@@ -56,8 +56,9 @@ def test_near_duplicates_match_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2])
-def test_crowded_values_lose_no_link(spark, distance):
+@pytest.mark.parametrize(("distance", "partitions"), [(0, (3, 2)), (1, (3, 2)), (2, (3, 2)), (1, (2,)), (2, (2,))])
+def test_crowded_values_lose_no_link(spark, monkeypatch, distance, partitions):
+    monkeypatch.setattr(simhash, "PARTITIONS", partitions)
     pick = random.Random(2)
     found = {pick.getrandbits(63)}
     while len(found) < 400:  # most fingerprints share most of their bits
@@ -69,6 +70,12 @@ def test_crowded_values_lose_no_link(spark, distance):
     assert {p: group.get(p, p) for p in found} == parent
 
 
+def test_more_fingerprints_take_longer_partitions():
+    options = [simhash.bit_groups(np.eye(64), n) for n in (3, 2)]
+    even = lambda n: [np.full((len(groups), simhash.CELLS), n / simhash.CELLS) for groups in options]
+    assert [simhash.cheapest(options, even(n), 2) for n in (0, 10**5, 10**7, 10**8, 10**10)] == [0, 0, 0, 1, 1]
+
+
 def test_thresholds_are_the_cheapest_that_suffice():
     costs = np.random.default_rng(3).random((50, 3, 4)) * [0, 1, 5, 9]
     for cost, chosen in zip(costs, simhash.thresholds(costs, 2)):
@@ -224,3 +231,14 @@ def test_sound_records_of_a_damaged_member_are_kept(level, damage):
     else:
         assert sound[:3] == [0, 1, 2] and 3 not in sound and (6 in sound) == (damage == "compression")
         assert [x.offset for x in found if x.gap] == [0]
+
+
+def test_clustered_vectors_are_searched_in_few_cells():
+    draw = np.random.default_rng(8)
+    half, shares = 8, []
+    for noise in (0.05, 5.0):
+        x = draw.normal(size=(60, 16))[draw.integers(0, 60, 4000)] + noise * draw.normal(size=(4000, 16))
+        longest = tuple((part**2).sum(axis=1).max() for part in (x[:, :half], x[:, half:]))
+        centres = tuple(neighbours.fit_centroids(neighbours.level(p, n), 32) for p, n in zip((x[:, :half], x[:, half:]), longest))
+        shares.append(neighbours.needed_share(x, half, longest, centres, 20))
+    assert shares[0] < 0.2 < shares[1]
