@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import shutil
 
@@ -159,11 +160,13 @@ def test_approximate_school_counts_within_five_percent(spark, data_dir):
             assert abs(v - c) <= 0.05 * c
 
 
-def test_every_registered_job_returns_a_dataframe_lazily(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    lazy = [n for n in dir(jobs) if not n.startswith("_")]
-    assert "seller_status_transitions" in lazy
-    df = jobs.season_setting(spark, folder)
+def test_every_job_takes_a_session_and_a_folder(spark, data_dir):
+    found = [f for n, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__ and not n.startswith("_")]
+    assert jobs.seller_status_transitions in found
+    for job in found:
+        needed = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
+        assert (needed, inspect.signature(job).return_annotation) == (["spark", "folder"], "DataFrame"), job.__name__
+    df = jobs.season_setting(spark, os.path.join(data_dir, "sf0.001"))
     assert df.columns == ["season", "prev_season"]
 
 
