@@ -14,6 +14,7 @@ out a broadcast hint only within its bounds. A larger table joins by shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +102,13 @@ class CrmTables:
     ) -> CrmTables:
         """Read ``<folder>/<table><suffix>`` for every table.
 
-        A table is opened on first use, and a missing or mistyped column fails then.
+        All tables are opened at the same time, since Spark starts a job to find
+        the schema of each. What is wrong with a table fails when it is first used.
         """
         base = folder.rstrip("/")
-        frames = {n: _reader(spark, f"{base}/{n}{suffix}") for n in TABLE_NAMES}
+        opening = ThreadPoolExecutor(len(TABLE_NAMES), thread_name_prefix="open-table")
+        frames = {n: opening.submit(spark.read.parquet, f"{base}/{n}{suffix}").result for n in TABLE_NAMES}
+        opening.shutdown(wait=False)
         return cls(spark, frames, broadcast_rows)
 
     @classmethod
@@ -181,9 +185,5 @@ class CrmTables:
         return F.broadcast(df) if self.is_small(*bounded_by) else df
 
 
-def _reader(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
-    return lambda: spark.read.parquet(path)
-
-
 def _catalog_reader(spark: SparkSession, name: str) -> Callable[[], DataFrame]:
     return lambda: spark.table(name)
