@@ -80,10 +80,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: i
     Each row of ``table`` is repeated ``salts`` times, and ``rows`` choose a
     copy by the hash of ``spread_by``, so a hot key spreads over that many
     partitions. A null key finds nothing.
+
+    The copies are never broadcast: Spark judges them by the size of the files
+    of ``table``, a small part of what they take in memory.
     """
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def labelled(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...], rows: int) -> DataFrame:

@@ -12,6 +12,10 @@ places in words of fitting length, and each candidate is compared in full.
 Few lists stay long, those of the most common endings and beginnings. Their
 words are compared through the texts left when one letter is taken out, of
 which every word has one for each letter. This loses no pair either.
+
+Tables with a row for each word or more are joined by shuffles (``merge``).
+Their files are so much smaller than their rows in memory that Spark would
+broadcast them, and the driver would have to hold them.
 """
 
 from __future__ import annotations
@@ -127,7 +131,7 @@ def near_words(words: DataFrame) -> DataFrame:
     long = stored(entries.groupBy("list").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > LIST).select("list"))
 
     lists = entries.select(*side("b"), "list")
-    pairs = probes.join(long, "list", "left_anti").join(lists.join(long, "list", "left_anti"), "list")
+    pairs = probes.join(long, "list", "left_anti").join(lists.join(long, "list", "left_anti").hint("merge"), "list")
     pairs = pairs.where(((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))) & _apart("a", "b"))
     pairs = pairs.select("a", "b", "a_n", "b_n")
 
@@ -136,7 +140,7 @@ def near_words(words: DataFrame) -> DataFrame:
     shorter = F.transform(F.sequence(F.lit(1), F.length("b")), lambda i: F.concat(F.substr("b", F.lit(1), i - 1), F.substr("b", i + 1)))
     left = stored(rest.select("*", F.explode(F.array_distinct(F.concat(F.array("b"), shorter))).alias("left")))
     other = left.select("left", *[F.col(f"b{x}").alias(f"a{x}") for x in ("", "_n", "_letters")])
-    met = other.join(left, "left").where(((F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))) & _apart("a", "b"))
+    met = other.join(left.hint("merge"), "left").where(((F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))) & _apart("a", "b"))
     return stored(pairs.unionAll(met.select("a", "b", "a_n", "b_n")).distinct())
 
 
@@ -174,10 +178,10 @@ def variants(docs: DataFrame, letters: int = 6, least: int = 5, times: int = 5)
     both = both.unionAll(pairs.select(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
     best = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best")
     near = both.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
-    found = words.join(near, "word", "left").withColumn("known", -F.col("best.less") >= times * F.col("n"))
+    found = words.join(near.hint("merge"), "word", "left").withColumn("known", -F.col("best.less") >= times * F.col("n"))
     found = stored(found.select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(F.col("known"), F.col("best.form")).alias("form"), F.when(F.col("known"), -F.col("best.less")).alias("form_n"),
     ))
     ends = roots(found.where("form is not null").select("word", "form"))
-    return found.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(ends.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from temporada.llm import spellings
+from temporada.llm.shared import lookup, stored
 
 SCHEMA = "doc_id long, text string, word string, N long"
 
@@ -72,3 +73,12 @@ def test_a_near_word_shares_one_of_the_rarest_grams():
 
 def test_an_empty_table_has_no_words(spark):
     assert spellings.variants(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tables_of_words_never_pass_through_the_driver(spark):
+    words = stored(spark.createDataFrame([("colour", "color"), ("colours", "colour")], "word string, root string"))
+    found = lookup(words, words.selectExpr("word as root", "root as next"), "root", "word")
+    assert sorted(tuple(r) for r in found.collect()) == [("color", "colour", None), ("colour", "colours", "color")]
+    docs = spark.createDataFrame([(1, "colours " * 5 + "colour " * 30, "x", 1)], SCHEMA)
+    for df in (found, spellings.variants(docs)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
