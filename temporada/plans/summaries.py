@@ -225,6 +225,21 @@ def adoption_transition_history(t: CrmTables) -> DataFrame:
     )
 
 
+#: Adoption rows that a task groups by lead.
+TASK_ROWS = 500_000
+
+
+def _dealt_by_lead(t: CrmTables, own: DataFrame) -> DataFrame:
+    """``own``, rows of the own adoptions, dealt out by lead to as many tasks as the table needs.
+
+    Spark chooses the tasks of a shuffle by its compressed bytes. Ids compress
+    so well that a task would need gigabytes to sort and group its rows. Small
+    tables are left to Spark, which spreads them over all cores.
+    """
+    tasks = t.own_adoptions.count() // TASK_ROWS + 1
+    return own.repartition(tasks, "lead_id") if tasks > t.spark.sparkContext.defaultParallelism else own
+
+
 def category_adoption_counts(t: CrmTables) -> DataFrame:
     """Per category name and season: schools, leads and own adoption rows.
 
@@ -274,7 +289,8 @@ def product_adoption_counts(t: CrmTables) -> DataFrame:
         F.col("id").alias("lead_id"), "partner_id", "season"
     )
     per_lead = (
-        own.join(leads, "lead_id")
+        _dealt_by_lead(t, own)
+        .join(leads, "lead_id")
         .groupBy("lead_id", "cali_product_id", "season", "partner_id")
         .agg(F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_qty"))
     )

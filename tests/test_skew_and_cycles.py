@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from temporada import jobs
 from temporada.operators import hierarchy
-from temporada.plans import funnel, sql
+from temporada.plans import funnel, sql, summaries
 from temporada.sources.checkpoints import checkpointed
 from temporada.sources.schemas import TABLE_NAMES
 from temporada.sources.tables import CrmTables
@@ -93,6 +93,15 @@ def test_hot_export_matches_reference_sql(spark, hot_folder, duck, name):
     assert got == expected
 
 
+@pytest.mark.parametrize("name", ["product_adoption_counts"])
+def test_more_adoptions_are_grouped_by_more_tasks(spark, hot_folder, duck, monkeypatch, name):
+    monkeypatch.setattr(summaries, "TASK_ROWS", 10)
+    report = getattr(jobs, name)(spark, hot_folder)
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    expected = Counter(tuple(r) for r in duck.execute(sql.load(name)).fetchall())
+    assert Counter(tuple(r) for r in report.collect()) == expected
+
+
 MODELLED = [
     "partner_season_snapshot",
     "seller_status_transitions",
