@@ -254,8 +254,9 @@ def category_adoption_counts(t: CrmTables) -> DataFrame:
     leads = t.leads.where(F.col("season").isNotNull() & F.col("partner_id").isNotNull()).select(
         F.col("id").alias("lead_id"), "partner_id", "season"
     )
+    named = own.join(pc, own["cali_product_id"] == pc["product_id"]).select("lead_id", "category")
     per_lead = (
-        own.join(pc, own["cali_product_id"] == pc["product_id"])
+        _dealt_by_lead(t, named)
         .join(leads, "lead_id")
         .groupBy("lead_id", "category", "season", "partner_id")
         .agg(F.count(F.lit(1)).alias("_rows"))

@@ -93,7 +93,7 @@ def test_hot_export_matches_reference_sql(spark, hot_folder, duck, name):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["product_adoption_counts"])
+@pytest.mark.parametrize("name", ["product_adoption_counts", "category_adoption_counts"])
 def test_more_adoptions_are_grouped_by_more_tasks(spark, hot_folder, duck, monkeypatch, name):
     monkeypatch.setattr(summaries, "TASK_ROWS", 10)
     report = getattr(jobs, name)(spark, hot_folder)
