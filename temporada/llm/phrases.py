@@ -10,12 +10,12 @@ bounded size.
 A last pass reads the text of the frequent runs. In each block, a fingerprint
 points to one place where it occurs, and all its other occurrences are
 compared with the words there. Spark then counts phrases by their text, so
-fingerprints that collide cost time, not correctness.
+fingerprints that collide cost time, not correctness. A task holds the phrases
+of one block only.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,10 +30,12 @@ from pyspark.sql.window import Window
 from temporada.llm.shared import lookup, pick, stored
 
 LONGEST = 5
-#: Bytes of text that are hashed at once.
-BLOCK = 1 << 21
-#: Fingerprints or phrases that a task adds up before it passes them on.
+#: Bytes of text that are hashed at once; arrays of some fifty times that size are needed for it.
+BLOCK = 1 << 19
+#: Fingerprints that a task adds up before it passes them on.
 HELD = 1 << 20
+#: Phrases that a task writes out at once.
+WRITTEN = 1 << 16
 #: The bitmap of frequent fingerprints has at most this many bits (32 MB). Beyond some ten million frequent phrases it lets
 #: more rare ones pass, which are then counted in vain.
 BITMAP = 1 << 28
@@ -175,22 +177,28 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], known: Known, least: int
     known_ = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))]
+        prints, n = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        new: list[np.ndarray] = []
+
+        def added() -> tuple[np.ndarray, np.ndarray]:
+            both = np.concatenate([prints, *new])
+            new.clear()
+            return _totals(both, np.concatenate([n, np.ones(len(both) - len(n), dtype=np.int64)]))
 
         def passed_on() -> pa.RecordBatch:
-            prints, n = held.pop()
-            held.append((prints[:0], n[:0]))
             return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], ["print", "n"])
 
         for batch in batches:
             _, salt, language = _salts(batch.column(1))
             for text, rows, row_start in _blocks(batch):
                 words = _words(text, language[rows], row_start)
-                new = [p for _, _, p in _found(words, sizes, known_.value, salt, mask)]
-                prints = np.concatenate([held[0][0], *new])
-                held[0] = _totals(prints, np.concatenate([held[0][1], np.ones(len(prints) - len(held[0][0]), dtype=np.int64)]))
-                if len(held[0][0]) > HELD:
+                new += [p for _, _, p in _found(words, sizes, known_.value, salt, mask)]
+                if sum(map(len, new)) > HELD // 2:
+                    prints, n = added()
+                if len(prints) > HELD:
                     yield passed_on()
+                    prints, n = prints[:0], n[:0]
+        prints, n = added()
         yield passed_on()
 
     counted = texts.mapInArrow(count, "print long, n long")
@@ -231,6 +239,24 @@ def _groups(prints: np.ndarray, at: np.ndarray, size: int, same: np.ndarray, lan
     return at[first], n
 
 
+def _spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words with one blank after each, and where each starts there; one more start marks the end."""
+    start = np.concatenate([[0], np.cumsum(words.end - words.start + 1)])
+    letter = np.ones(start[-1], dtype=bool)
+    letter[start[1:] - 1] = False
+    text = np.full(start[-1], 0x20, dtype=np.uint8)
+    text[letter] = words.text[KIND[words.text] == 0]
+    return text, start
+
+
+def _cut(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The bytes of ``text[start:end]``, for many spans at once."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    data = text[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(start), buffers).cast(pa.binary())
+
+
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, print_bits: int = 64) -> DataFrame:
     """(lang, phrase, words, n): all runs of up to ``longest`` words that occur ``least`` times in their language.
 
@@ -251,36 +277,27 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, pri
             known = Known(_bitmap(frequent), sizes[-1])
     known_ = docs.sparkSession.sparkContext.broadcast(known)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[str, int, bytes]] = Counter()
-
-        def passed_on() -> pa.RecordBatch:
-            rows = [(*key, n) for key, n in counts.items()]
-            counts.clear()
-            columns = list(zip(*rows)) or [[]] * 4
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.binary(), pa.int64()))], ["lang", "words", "phrase", "n"]
-            )
+    def counted_phrases(langs: pa.Array, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        sizes = pa.array(np.full(len(n), size, dtype=np.int32))
+        return pa.RecordBatch.from_arrays([langs, sizes, phrases, pa.array(n, pa.int64())], ["lang", "words", "phrase", "n"])
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, salt, language = _salts(batch.column(1))
+            langs, total = pa.array(names, pa.string()), np.zeros(len(names), dtype=np.int64)
             for text, rows, row_start in _blocks(batch):
                 words = _words(text, language[rows], row_start)
-                for k, n in enumerate(np.bincount(words.language, minlength=len(names)).tolist()):
-                    counts[names[k], 0, b""] += n
+                total += np.bincount(words.language, minlength=len(names))
                 if not len(words.start):
                     continue
-                same, whole = _same_words(words), text.tobytes()
+                same, (spaced, start) = _same_words(words), _spaced(words)
                 for size, at, prints in _found(words, tuple(range(1, longest + 1)), known_.value, salt, mask):
                     at, n = _groups(prints, at, size, same, words.language)
-                    starts = [words.start[at + k].tolist() for k in range(size)]
-                    ends = [words.end[at + k].tolist() for k in range(size)]
-                    for lang, times, *edges in zip(words.language[at].tolist(), n.tolist(), *starts, *ends):
-                        phrase = b" ".join([whole[a:b] for a, b in zip(edges[:size], edges[size:])])
-                        counts[names[lang], size, phrase] += times
-                if len(counts) > HELD:
-                    yield passed_on()
-        yield passed_on()
+                    for i in range(0, len(at), WRITTEN):
+                        some = at[i : i + WRITTEN]
+                        phrase = _cut(spaced, start[some], start[some + size] - 1)
+                        yield counted_phrases(langs.take(pa.array(words.language[some])), size, phrase, n[i : i + WRITTEN])
+            yield counted_phrases(langs, 0, pa.array([b""] * len(names), pa.binary()), total)
 
     counted = texts.mapInArrow(read, "lang string, words int, phrase binary, n long")
     summed = counted.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from temporada.llm import phrases
@@ -70,3 +73,13 @@ def test_long_texts_are_read_in_blocks(spark):
     docs = spark.createDataFrame([(1, "one two\n" * 300_000 + "one two " * 400_000, "en", "x", 1)], SCHEMA)
     counts = {r.phrase: r.n for r in phrases.phrase_counts(docs).collect()}
     assert (counts[""], counts["one two"], counts["two one"]) == (1_400_000, 700_000, 399_999)
+
+
+def test_hashing_a_long_text_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array([b"one two three\n" * 500_000])], ["text"])
+    phrases._powers.cache_clear()
+    tracemalloc.start()
+    found = sum(len(phrases._words(text, np.zeros(len(rows), dtype=int), row_start).start) for text, rows, row_start in phrases._blocks(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 1_500_000 and peak < 60e6
