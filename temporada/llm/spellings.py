@@ -13,6 +13,8 @@ Few lists stay long, those of the most common endings and beginnings. Their
 words are compared through the texts left when one letter is taken out, of
 which every word has one for each letter. This loses no pair either.
 
+Spark counts words and grams, since it spills what a task can't hold; Python
+tasks would hold them as objects, beside the memory that Spark plans with.
 Tables with a row for each word or more are joined by shuffles (``merge``).
 Their files are so much smaller than their rows in memory that Spark would
 broadcast them, and the driver would have to hold them.
@@ -20,17 +22,16 @@ broadcast them, and the driver would have to hold them.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from temporada.llm.contamination import ascii_lower
 from temporada.llm.shared import lookup, pick, stored
 
-WORD = re.compile("[a-zÀ-ÿ]+")
+LETTER = "[A-Za-zÀ-ÿ]"
 #: Letters in a gram. Words must have more letters than the longest gram, or one change could affect all their grams.
 SHORTEST, LONGEST = 2, 5
 #: A gram in more places than this grows by a letter, if it can.
@@ -39,45 +40,26 @@ COMMON = 50
 DICTIONARY = 200_000
 #: A longer list of words is compared through its words without a letter.
 LIST = 256
-#: Different words that a task counts before it passes them on.
-HELD = 1 << 18
 
 
 def word_counts(docs: DataFrame, letters: int = 6, least: int = 5) -> DataFrame:
     """(word, n): the words of at least ``letters`` letters that occur ``least`` times, A-Z in lower case."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                if text:
-                    counts.update(WORD.findall(text.encode("utf-8", "replace").lower().decode()))
-                if len(counts) > HELD:
-                    yield pd.DataFrame(counts.items(), columns=["word", "n"])
-                    counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["word", "n"]).astype({"n": "int64"})
-
-    counted = pick(docs, "text").mapInPandas(count, "word string, n long").where(F.length("word") >= letters)
-    return stored(counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    runs = pick(docs, "text").select(F.explode(F.regexp_extract_all("text", F.lit(f"{LETTER}{{{letters},}}"), F.lit(0))).alias("run"))
+    counted = runs.select(ascii_lower(F.col("run")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return stored(counted.where(F.col("n") >= least))
 
 
 def common_grams(words: DataFrame) -> dict[str, int]:
     """The grams that more than COMMON words hold, and how many; a word has a blank at either end."""
+    whole = F.concat(F.lit(" "), "word", F.lit(" "))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for word in batch["word"]:
-                whole = f" {word} "
-                counts.update(whole[i : i + k] for k in range(SHORTEST, LONGEST + 1) for i in range(len(whole) - k + 1))
-            if len(counts) > HELD:
-                yield pd.DataFrame(counts.items(), columns=["gram", "n"])
-                counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["gram", "n"]).astype({"n": "int64"})
+    def runs(size: int) -> F.Column:
+        return F.transform(F.sequence(F.lit(1), F.length(whole) - size + 1), lambda at: F.substr(whole, at, F.lit(size)))
 
     places = words.agg(F.sum(F.length("word") + 1)).first()[0] or 0
     limit = max(COMMON, places * (LONGEST - SHORTEST + 1) // DICTIONARY)
-    counted = words.select("word").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = words.select(F.explode(F.concat(*[runs(size) for size in range(SHORTEST, LONGEST + 1)])).alias("gram"))
+    counted = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     return {r.gram: r.n for r in counted.where(F.col("n") > limit).collect()}  # at most DICTIONARY rows
 
 

@@ -82,3 +82,13 @@ def test_tables_of_words_never_pass_through_the_driver(spark):
     docs = spark.createDataFrame([(1, "colours " * 5 + "colour " * 30, "x", 1)], SCHEMA)
     for df in (found, spellings.variants(docs)):
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_python_task_holds_the_counts(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "Colours, ÉCOLES écoles " * 60 + "short colour " * 4, "x", 1), (2, None, "x", 1)], SCHEMA)
+    monkeypatch.setattr(type(docs), "mapInPandas", None)
+    words = spellings.word_counts(docs)
+    assert {r.word: r.n for r in words.collect()} == {"colours": 60, "Écoles": 60, "écoles": 60}
+    monkeypatch.setattr(spellings, "COMMON", 1)
+    found = Counter(f" {w} "[i : i + k] for w in ("colours", "Écoles", "écoles") for k in range(2, 6) for i in range(len(w) + 3 - k))
+    assert spellings.common_grams(words) == {gram: n for gram, n in found.items() if n > 1}
